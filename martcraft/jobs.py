@@ -12,8 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.pipeline import MART_TABLES, Pipeline
-from martcraft.plans import analytics, profiling, quality, reports
+from martcraft.plans import analytics, profiling, quality, refresh, reports
 from martcraft.plans.contracts import TABLE_CONTRACTS, with_comments
+from martcraft.sources.schemas import SOURCE_SCHEMAS
+from martcraft.sources.tables import TableStore
+
+# Databases the writing jobs use: raw copies of the sources, and cleaned tables plus marts.
+RAW_DATABASE = "retail_raw"
+DATABASE = "retail"
 
 # Example filter selections of the dashboards, used as job defaults.
 COMMERCIAL_FILTERS = {"sale_date": (dt.date(2025, 11, 1), dt.date(2025, 11, 30)),
@@ -289,3 +295,34 @@ def row_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.row_rule_report({name: p.table(name) for name in
                                     ("clean_products", "clean_customers",
                                      "clean_competitor_prices", "clean_sales")})
+
+
+# --- jobs that write tables ---------------------------------------------------------------
+
+def _store(spark: SparkSession, database: str, root: str | None) -> TableStore:
+    return TableStore(spark, root or spark.conf.get("spark.sql.warehouse.dir"), database)
+
+
+def ingest_sources(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Copy the four raw sources into raw-layer tables; one row per table with its row count."""
+    store = _store(spark, RAW_DATABASE, root)
+    return refresh.results_frame(spark, refresh.ingest_sources(spark, source_dir, store))
+
+
+def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild and replace every cleaned table and mart, then run the quality checks.
+
+    Returns one row per written table with its row count; raises after
+    writing when a quality check fails.
+    """
+    p = _pipeline(spark, source_dir)
+    raw = {name: p.raw(name) for name in SOURCE_SCHEMAS}
+    results, _ = refresh.refresh_all(spark, raw, _store(spark, DATABASE, root))
+    return refresh.results_frame(spark, results)
+
+
+def publish_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Build and publish the eight marts with comments and clustering; rows per table."""
+    results = refresh.publish_marts(spark, _pipeline(spark, source_dir),
+                                    _store(spark, DATABASE, root))
+    return refresh.results_frame(spark, results)
