@@ -155,30 +155,44 @@ def clean_competitor_prices(raw: DataFrame, products: DataFrame,
     return _guard(out, "clean_competitor_prices", enforce_rules)
 
 
-def clean_sales(raw: DataFrame, products: DataFrame, enforce_rules: bool = True,
-                sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """One row per sale id: rounded price, revenue, calendar parts and quality flags.
+# Survivor order among repeated sale ids (ascending, NULLs last); remaining ties by all columns.
+SALE_ORDER = ("sold_at", "customer_id", "product_id", "channel", "quantity", "unit_price",
+              "loaded_at")
 
-    In order: keep the smallest repeat by sold_at, customer, product,
-    channel, quantity, unit price and loaded_at (NULLs last); round the unit
-    price to cents; flag prices above mean + 3 sigma of all cleaned prices;
-    compute revenue as quantity x rounded price; add UTC calendar parts; and
-    flag sales of products without a listing time and sales made before it.
-    Unknown customers and products stay.
+# Columns of the cleaned sales table, in order.
+CLEAN_SALES_COLUMNS = ("sale_id", "sold_at", "sale_date", "hour", "weekday_num", "weekday",
+                       "customer_id", "product_id", "channel", "quantity", "unit_price",
+                       "suspect_price", "revenue", "product_registered", "sold_before_listing",
+                       "sold_after_listing")
+
+
+def sale_survivors(raw: DataFrame) -> DataFrame:
+    """One raw row per sale id: the smallest repeat in :data:`SALE_ORDER`."""
+    return keep_first(raw, ["sale_id"], list(SALE_ORDER))
+
+
+def finish_sales(survivors: DataFrame, products: DataFrame, suspect: Column | None = None,
+                 sigmas: float = OUTLIER_SIGMAS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned sales columns from deduplicated raw rows.
+
+    ``suspect`` is the outlier flag as a function of the rounded ``unit_price``
+    column; by default it is computed against mean + ``sigmas`` sigma of
+    ``survivors`` itself.  ``keep`` names raw columns to carry along.
     """
-    first = keep_first(raw, ["sale_id"],
-                       ["sold_at", "customer_id", "product_id", "channel", "quantity",
-                        "unit_price", "loaded_at"])
-    priced = first.select(
+    priced = survivors.select(
         "sale_id", "sold_at", "customer_id", "product_id", "channel", "quantity",
-        to_money("unit_price").alias("unit_price"))
-    flagged = flag_above_sigma(priced, "unit_price", "suspect_price", sigmas)
+        to_money("unit_price").alias("unit_price"),
+        *[F.col(c).alias(f"_keep_{c}") for c in keep])
+    if suspect is None:
+        flagged = flag_above_sigma(priced, "unit_price", "suspect_price", sigmas)
+    else:
+        flagged = priced.withColumn("suspect_price", F.coalesce(suspect, F.lit(False)))
     listing = products.select("product_id", F.col("listed_at").alias("_listed_at"))
     joined = flagged.join(listing, "product_id", "left")
     registered = F.col("_listed_at").isNotNull()
     before = F.coalesce(registered & (F.col("sold_at") < F.col("_listed_at")), F.lit(False))
     cal = calendar_columns(F.col("sold_at"))
-    out = joined.select(
+    return joined.select(
         "sale_id", "sold_at",
         cal["sale_date"].alias("sale_date"), cal["hour"].alias("hour"),
         cal["weekday_num"].alias("weekday_num"), cal["weekday"].alias("weekday"),
@@ -186,5 +200,20 @@ def clean_sales(raw: DataFrame, products: DataFrame, enforce_rules: bool = True,
         line_revenue("quantity", "unit_price").alias("revenue"),
         registered.alias("product_registered"),
         before.alias("sold_before_listing"),
-        (~before).alias("sold_after_listing"))
+        (~before).alias("sold_after_listing"),
+        *[F.col(f"_keep_{c}").alias(c) for c in keep])
+
+
+def clean_sales(raw: DataFrame, products: DataFrame, enforce_rules: bool = True,
+                sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """One row per sale id: rounded price, revenue, calendar parts and quality flags.
+
+    In order: keep the smallest repeat by sold_at, customer, product,
+    channel, quantity, unit price and loaded_at (NULLs last); round the unit
+    price to cents; flag prices above mean + 3 sigma of all cleaned prices;
+    compute revenue as quantity x rounded price; add UTC calendar parts; and
+    flag sales of products without a listing time and sales made before it.
+    Unknown customers and products stay.
+    """
+    out = finish_sales(sale_survivors(raw), products, sigmas=sigmas)
     return _guard(out, "clean_sales", enforce_rules)
