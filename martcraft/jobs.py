@@ -287,7 +287,8 @@ def published_tables(p: Pipeline) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_report(spark, published_tables(_pipeline(spark, source_dir)))
+    p = Pipeline(spark, source_dir, materialize=True)
+    return quality.quality_report(spark, published_tables(p))
 
 
 def row_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,6 +324,6 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 def publish_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and publish the eight marts with comments and clustering; rows per table."""
-    results = refresh.publish_marts(spark, _pipeline(spark, source_dir),
+    results = refresh.publish_marts(spark, Pipeline(spark, source_dir, materialize=True),
                                     _store(spark, DATABASE, root))
     return refresh.results_frame(spark, results)

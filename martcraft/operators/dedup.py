@@ -23,11 +23,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     parts: list[Column] = []
+    direct: dict[str, str] = {}
     for i, expr in enumerate(order):
         c = F.col(expr) if isinstance(expr, str) else expr
         parts += [c.isNull().alias(f"n{i}"), c.alias(f"o{i}")]
+        if isinstance(expr, str) and expr in rest:
+            direct[expr] = f"o{i}"
     for j, name in enumerate(rest):
-        parts += [F.col(name).isNull().alias(f"rn{j}"), F.col(name).alias(f"r{j}")]
+        if name not in direct:
+            parts += [F.col(name).isNull().alias(f"rn{j}"), F.col(name).alias(f"r{j}")]
     best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_best"))
-    chosen = {name: F.col(f"_best.r{j}").alias(name) for j, name in enumerate(rest)}
+    chosen = {name: F.col(f"_best.{direct.get(name, f'r{j}')}").alias(name)
+              for j, name in enumerate(rest)}
     return best.select(*[F.col(c) if c in keys else chosen[c] for c in df.columns])

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.plans import cleaning, marts
-from martcraft.session import use_utc
+from martcraft.session import checkpoint_dir, use_utc
 from martcraft.sources.readers import load_source
 
 
@@ -22,12 +22,23 @@ class Pipeline:
     """Cleaned tables and marts over one set of raw sources."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
-                 raw: dict[str, DataFrame] | None = None, enforce_rules: bool = True):
+                 raw: dict[str, DataFrame] | None = None, enforce_rules: bool = True,
+                 materialize: bool = False):
+        """``materialize`` checkpoints each cleaned table once (to the session's
+        checkpoint folder) so jobs that build several marts do not recompute
+        the cleaning for each of them."""
         use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
         self._raw = dict(raw or {})
         self.enforce_rules = enforce_rules
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     def raw(self, name: str) -> DataFrame:
         """A raw source, read with its declared schema on first use."""
@@ -40,22 +51,22 @@ class Pipeline:
     # cleaned tables
     @cached_property
     def clean_products(self) -> DataFrame:
-        return cleaning.clean_products(self.raw("shop_products"), self.enforce_rules)
+        return self._keep(cleaning.clean_products(self.raw("shop_products"), self.enforce_rules))
 
     @cached_property
     def clean_customers(self) -> DataFrame:
-        return cleaning.clean_customers(self.raw("shop_customers"), self.raw("br_states"),
-                                        self.enforce_rules)
+        return self._keep(cleaning.clean_customers(self.raw("shop_customers"),
+                                                   self.raw("br_states"), self.enforce_rules))
 
     @cached_property
     def clean_competitor_prices(self) -> DataFrame:
-        return cleaning.clean_competitor_prices(self.raw("competitor_quotes"),
-                                                self.clean_products, self.enforce_rules)
+        return self._keep(cleaning.clean_competitor_prices(
+            self.raw("competitor_quotes"), self.clean_products, self.enforce_rules))
 
     @cached_property
     def clean_sales(self) -> DataFrame:
-        return cleaning.clean_sales(self.raw("shop_sales"), self.clean_products,
-                                    self.enforce_rules)
+        return self._keep(cleaning.clean_sales(self.raw("shop_sales"), self.clean_products,
+                                               self.enforce_rules))
 
     # marts
     @cached_property

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from martcraft.functions.money import TOTAL, half_up_div, money_sum
 from martcraft.operators.rank import global_rank
+from martcraft.session import checkpoint_dir
 
 # Reference date of the recency score.
 RFM_AS_OF = dt.date(2026, 1, 1)
@@ -88,6 +89,8 @@ def rfm_scores(customer_sales: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFra
         F.datediff(F.lit(as_of), F.col("last_purchase")).cast("int").alias("recency_days"),
         F.col("sales_count").alias("frequency"),
         F.col("revenue").alias("monetary"))
+    checkpoint_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint(eager=True)
     n = buyers.agg(_n().alias("n")).scalar()
     cid = F.col("customer_id").asc()
     scored = _score(buyers, [F.col("recency_days").desc(), cid], "r_score", n)

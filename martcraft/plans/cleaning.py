@@ -18,6 +18,7 @@ from martcraft.functions.classify import price_band
 from martcraft.functions.money import line_revenue, to_money
 from martcraft.functions.text import clean_name, trim_spaces
 from martcraft.operators.dedup import keep_first
+from martcraft.operators.joins import skew_safe_left_join
 from martcraft.operators.outliers import flag_above_sigma
 from martcraft.operators.rules import FAIL, WARN, Rule, enforce, is_false, not_null, positive
 
@@ -188,7 +189,7 @@ def finish_sales(survivors: DataFrame, products: DataFrame, suspect: Column | No
     else:
         flagged = priced.withColumn("suspect_price", F.coalesce(suspect, F.lit(False)))
     listing = products.select("product_id", F.col("listed_at").alias("_listed_at"))
-    joined = flagged.join(listing, "product_id", "left")
+    joined = skew_safe_left_join(flagged, listing, "product_id", "sale_id")
     registered = F.col("_listed_at").isNotNull()
     before = F.coalesce(registered & (F.col("sold_at") < F.col("_listed_at")), F.lit(False))
     cal = calendar_columns(F.col("sold_at"))

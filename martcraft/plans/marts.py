@@ -15,6 +15,7 @@ from martcraft.functions.calendar import weekday_name
 from martcraft.functions.classify import (UNREGISTERED, UNREGISTERED_PRODUCT, pct_gap,
                                           price_class, segment)
 from martcraft.functions.money import (PRICE, TOTAL, half_up_div, zero_total, money_sum)
+from martcraft.operators.joins import skew_safe_left_join
 from martcraft.operators.rank import global_rank, rank_within
 
 
@@ -92,13 +93,15 @@ def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) ->
     (one row per customer, as from :func:`segment_customers`).  Unregistered
     products get placeholders; an unknown customer leaves the four customer
     columns NULL.  Both joins are many-to-one, so no sale is dropped or
-    repeated.
+    repeated; both split hot keys (the walk-in customer, best-selling
+    products) over several tasks.
     """
     customer_dim = segments.select(
         "customer_id", F.col("customer_name").alias("_cname"), F.col("state").alias("_state"),
         F.col("region").alias("_region"), F.col("segment").alias("_segment"))
-    joined = (sales.join(_product_attributes(products), "product_id", "left")
-              .join(customer_dim, "customer_id", "left"))
+    with_product = skew_safe_left_join(sales, _product_attributes(products), "product_id",
+                                       "sale_id")
+    joined = skew_safe_left_join(with_product, customer_dim, "customer_id", "sale_id")
     names = _with_placeholders()
     return joined.select(
         "sale_id", "sold_at", "sale_date", "weekday", "weekday_num", "hour", "channel",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martcraft.operators.dedup import keep_first
+from martcraft.operators.joins import hot_keys, skew_safe_left_join
 from martcraft.operators.outliers import flag_above_sigma
 from martcraft.operators.rank import global_rank, rank_within
 from martcraft.operators.rules import RuleViolation, enforce, not_null, positive, \
@@ -103,3 +104,30 @@ def test_rule_report_counts_null_as_violation(spark):
     got = {r["rule"]: (r["violations"], r["rows_checked"]) for r in
            rule_report(df, rules, "t").collect()}
     assert got == {"id_not_null": (1, 3), "price_positive": (2, 3)}
+
+
+def test_skew_safe_left_join_equals_plain_join(spark):
+    facts = [(f"f{i}", "hot" if i % 3 == 0 else f"k{i % 17}", i) for i in range(3000)]
+    facts += [("fn", None, -1), ("fu", "unknown", -2)]
+    fact = spark.createDataFrame(facts, "fid string, key string, v int").repartition(6)
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(17)],
+                                "key string, label string")
+    hot = {r["key"]: r["_salts"] for r in hot_keys(fact, "key", 0.05, 200).collect()}
+    assert hot == {"hot": 5}
+    got = skew_safe_left_join(fact, dim, "key", "fid", 0.05, 200, strategy="salt")
+    want = fact.join(dim, "key", "left")
+    assert got.count() == len(facts)
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_skew_safe_join_salts_when_adaptive_splitting_is_off(spark):
+    fact = spark.createDataFrame([("f1", "a"), ("f2", "a"), ("f3", "b")], "fid string, key string")
+    dim = spark.createDataFrame([("a", 1)], "key string, x int")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        got = skew_safe_left_join(fact, dim, "key", "fid", 0.1, 1)
+        assert sorted(tuple(r) for r in got.collect()) == [("a", "f1", 1), ("a", "f2", 1),
+                                                           ("b", "f3", None)]
+        assert "_salt" in got._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
