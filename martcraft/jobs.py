@@ -30,6 +30,8 @@ PRICING_FILTERS = {"category": {"Eletrônicos", "Informática", "Celulares"},
 BOARD_FILTERS = {"sale_date": (dt.date(2025, 12, 1), dt.date(2025, 12, 31)),
                  "region": {"Sudeste", "Sul"}, "segment": {"VIP", "TOP_TIER"}}
 FACET_FIELD = "category"
+# Default dimensions of the generic sales breakdown.
+BREAKDOWN_DIMENSIONS = ("segment", "channel")
 
 
 def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
@@ -147,6 +149,11 @@ def ticket_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.ticket_by_channel(_pipeline(spark, source_dir).sales_detail)
 
 
+def sales_breakdown(spark: SparkSession, source_dir: str,
+                    by: tuple[str, ...] = BREAKDOWN_DIMENSIONS) -> DataFrame:
+    return reports.sales_breakdown(_pipeline(spark, source_dir).sales_detail, by)
+
+
 def vip_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.vip_channel_mix(_pipeline(spark, source_dir).sales_detail)
 
@@ -249,6 +256,12 @@ def segment_cut_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.segment_cut_calibration(_pipeline(spark, source_dir).segmented_customers)
 
 
+def monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _pipeline(spark, source_dir)
+    return analytics.monthly_cohorts(
+        p.clean_sales.join(p.clean_customers.select("customer_id"), "customer_id", "left_semi"))
+
+
 def approx_hourly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_hourly_unique_customers(_pipeline(spark, source_dir).clean_sales)
 

@@ -138,6 +138,29 @@ def approx_hourly_unique_customers(sales: DataFrame, lg_config_k: int = HLL_LG_C
                       F.hll_sketch_estimate("_sketch").cast("long").alias("approx_unique_customers"))
 
 
+def monthly_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase, followed month by month.
+
+    One row per (cohort_month, activity_month): the cohort's customers who
+    bought that month, their sales and revenue, and months_since_first.
+    Sales are first folded to one row per customer and month (partially
+    aggregated, so a customer with a third of all sales is one small group),
+    and each customer's first month comes from those few rows.
+    """
+    month = F.trunc("sale_date", "month")
+    per_month = sales.groupBy("customer_id", month.alias("activity_month")).agg(
+        _n().alias("_sales"), F.sum("revenue").alias("_revenue"))
+    first = per_month.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    tagged = per_month.join(first, "customer_id")
+    out = tagged.groupBy("cohort_month", "activity_month").agg(
+        _n().alias("customers"), F.sum("_sales").cast("long").alias("sales_count"),
+        F.sum("_revenue").cast(TOTAL).alias("revenue"))
+    return out.select("cohort_month", "activity_month",
+                      F.months_between("activity_month", "cohort_month").cast("int")
+                      .alias("months_since_first"),
+                      "customers", "sales_count", "revenue")
+
+
 def price_by_channel(sales: DataFrame) -> DataFrame:
     """Lowest, mean and highest cleaned unit price per product and channel."""
     out = sales.groupBy("product_id", "channel").agg(

@@ -148,6 +148,11 @@ def ticket_by_channel(detail: DataFrame) -> DataFrame:
     return _totals(detail, ["channel"], units=False)
 
 
+def sales_breakdown(detail: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Sales, units, revenue and ticket grouped by any ``sales_detail`` dimensions."""
+    return _totals(detail, list(by))
+
+
 def vip_channel_mix(detail: DataFrame, vip: str = "VIP") -> DataFrame:
     """Sales, revenue and share of VIP revenue per channel, over VIP customers' sales."""
     vip_sales = detail.filter(F.col("segment") == vip)

@@ -93,6 +93,20 @@ FROM sales_detail GROUP BY {keys}""")
 SALES_BY_REGION_CATEGORY_SQL = _totals_sql("region, category")
 SALES_BY_BRAND_SQL = _totals_sql("brand")
 TICKET_BY_CHANNEL_SQL = _totals_sql("channel", units=False)
+SALES_BREAKDOWN_SQL = _totals_sql("segment, channel")
+
+MONTHLY_COHORTS_SQL = _with("""
+SELECT cohort_month, activity_month,
+       CAST(datediff('month', cohort_month, activity_month) AS INTEGER) AS months_since_first,
+       count(*) AS customers, CAST(sum(n) AS BIGINT) AS sales_count,
+       CAST(sum(rev) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT s.customer_id, CAST(date_trunc('month', s.sale_date) AS DATE) AS activity_month,
+             count(*) AS n, sum(s.revenue) AS rev,
+             CAST(min(date_trunc('month', s.sale_date)) OVER (PARTITION BY s.customer_id) AS DATE)
+                 AS cohort_month
+      FROM clean_sales s WHERE s.customer_id IN (SELECT customer_id FROM clean_customers)
+      GROUP BY s.customer_id, date_trunc('month', s.sale_date))
+GROUP BY cohort_month, activity_month""")
 
 VIP_CHANNEL_MIX_SQL = _with(f"""
 SELECT channel, count(*) AS sales_count, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue,

@@ -13,7 +13,8 @@ REPORTS = [
     "sales_kpis", "filtered_sales_kpis", "revenue_by_day_channel", "revenue_by_channel",
     "avg_revenue_by_weekday", "revenue_by_hour", "revenue_by_category", "top_products",
     "facet_counts", "executive_kpis", "sales_by_region_category", "sales_by_brand",
-    "ticket_by_channel", "vip_channel_mix", "customer_vip_share", "filtered_customer_segments",
+    "ticket_by_channel", "vip_channel_mix", "sales_breakdown", "monthly_cohorts",
+    "customer_vip_share", "filtered_customer_segments",
     "customer_kpis", "segment_summary", "revenue_by_region", "top_customers", "vip_summary",
     "pricing_kpis", "price_class_summary", "price_gap_by_category", "overpriced_products",
     "filtered_price_position", "catalogue_kpis", "best_sellers", "peak_hour",
