@@ -58,18 +58,53 @@ MART_NAMES = ("customer_segments", "sales_detail", "daily_sales", "product_sales
               "customer_sales", "product_ranking", "hourly_sales", "price_position")
 
 
-def duplicate_keys(df: DataFrame, keys: tuple[str, ...]) -> Column:
+def check_unique(df: DataFrame, keys: tuple[str, ...]) -> Column:
     """Number of key values held by more than one row (a scalar)."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(F.count_if(F.col("_n") > 1).cast("long")).scalar()
 
 
-def _total(df: DataFrame) -> Column:
-    return df.agg(F.coalesce(F.sum("revenue"), F.lit(0))).scalar()
+def check_share(df: DataFrame, predicate: Column, max_percent: float) -> Column:
+    """1 when rows matching ``predicate`` are at least ``max_percent`` % of the rows, else 0.
+
+    An empty table passes.
+    """
+    n = F.count(F.lit(1))
+    return df.agg(F.when((n > 0) & (F.count_if(predicate) * 100 >= n * F.lit(max_percent)), 1)
+                  .otherwise(0)).scalar()
+
+
+def check_totals(a: DataFrame, b: DataFrame, col: str = "revenue",
+                 tolerance: Decimal = REVENUE_TOLERANCE) -> Column:
+    """1 when the totals of ``col`` differ by more than ``tolerance`` (empty sums are 0)."""
+    def total(df: DataFrame) -> Column:
+        return df.agg(F.coalesce(F.sum(col), F.lit(0))).scalar()
+    return F.when(F.abs(total(a) - total(b)) > F.lit(tolerance), 1).otherwise(0)
+
+
+def check_rows(df: DataFrame, violation: Column) -> Column:
+    """Rows where ``violation`` is true (SQL WHERE semantics: NULL is not counted)."""
+    return df.agg(F.count_if(violation)).scalar()
+
+
+def check_values(df: DataFrame, col: str, allowed: tuple[str, ...]) -> Column:
+    """Rows whose ``col`` is outside ``allowed``; NULL is not counted."""
+    return check_rows(df, ~F.col(col).isin(*allowed))
+
+
+def check_not_null(df: DataFrame, cols: tuple[str, ...]) -> Column:
+    """Rows with a NULL in any of ``cols``."""
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+    return check_rows(df, cond)
 
 
-def _rows(df: DataFrame) -> Column:
-    return df.agg(F.count(F.lit(1))).scalar()
+def check_row_count(a: DataFrame, b: DataFrame) -> Column:
+    """Absolute difference of the two row counts."""
+    def rows(df: DataFrame) -> Column:
+        return df.agg(F.count(F.lit(1))).scalar()
+    return F.abs(rows(a) - rows(b))
 
 
 def quality_checks(tables: Mapping[str, DataFrame]) -> list[tuple[str, Column]]:
@@ -78,26 +113,19 @@ def quality_checks(tables: Mapping[str, DataFrame]) -> list[tuple[str, Column]]:
     segments = tables["customer_segments"]
     detail = tables["sales_detail"]
     checks: list[tuple[str, Column]] = [
-        (name, duplicate_keys(tables[t], TABLE_KEYS[t])) for name, t in KEY_CHECKS]
-    checks.append(("revenue_formula", sales.agg(F.count_if(
-        F.col("revenue") != F.col("quantity") * F.col("unit_price"))).scalar()))
-    share = sales.agg(F.when(
-        (F.count(F.lit(1)) > 0)
-        & (F.count_if(~F.col("product_registered")) * 100
-           >= F.count(F.lit(1)) * MAX_UNREGISTERED_PERCENT), 1).otherwise(0)).scalar()
-    checks.append(("unregistered_share", share))
-    sales_total = _total(sales)
+        (name, check_unique(tables[t], TABLE_KEYS[t])) for name, t in KEY_CHECKS]
+    checks.append(("revenue_formula", check_rows(
+        sales, F.col("revenue") != F.col("quantity") * F.col("unit_price"))))
+    checks.append(("unregistered_share", check_share(
+        sales, ~F.col("product_registered"), MAX_UNREGISTERED_PERCENT)))
     for name, mart in MARTS_WITH_REVENUE:
-        gap = F.abs(_total(tables[mart]) - sales_total) > F.lit(REVENUE_TOLERANCE)
-        checks.append((name, F.when(gap, 1).otherwise(0)))
-    checks.append(("segment_values", segments.agg(F.count_if(
-        ~F.col("segment").isin(*SEGMENT_ORDER))).scalar()))
+        checks.append((name, check_totals(tables[mart], sales)))
+    checks.append(("segment_values", check_values(segments, "segment", SEGMENT_ORDER)))
     vip_label, vip_floor = SEGMENT_CUTS[0]
-    checks.append(("vip_floor", segments.agg(F.count_if(
-        (F.col("segment") == vip_label) & (F.col("revenue") < F.lit(vip_floor)))).scalar()))
-    checks.append(("detail_rows", F.abs(_rows(detail) - _rows(sales))))
-    checks.append(("detail_missing", detail.agg(F.count_if(
-        F.col("segment").isNull() | F.col("region").isNull())).scalar()))
+    checks.append(("vip_floor", check_rows(
+        segments, (F.col("segment") == vip_label) & (F.col("revenue") < F.lit(vip_floor)))))
+    checks.append(("detail_rows", check_row_count(detail, sales)))
+    checks.append(("detail_missing", check_not_null(detail, ("segment", "region"))))
     missing = sum(uncommented_columns(tables[m]) for m in MART_NAMES)
     checks.append(("column_comments", F.lit(missing)))
     return checks
