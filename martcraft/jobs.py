@@ -184,7 +184,7 @@ def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers(_pipeline(spark, source_dir).customer_segments)
+    return reports.top_customers(_pipeline(spark, source_dir).segmented_customers)
 
 
 def vip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,8 +222,7 @@ def catalogue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
-    return reports.best_sellers(p.product_ranking)
+    return reports.best_sellers(_pipeline(spark, source_dir).sold_products)
 
 
 def peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:

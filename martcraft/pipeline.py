@@ -93,6 +93,10 @@ class Pipeline:
     def customer_sales(self) -> DataFrame:
         return marts.customer_sales(self.clean_customers, self.clean_sales)
 
+    @cached_property
+    def sold_products(self) -> DataFrame:
+        return marts.sold_products(self.clean_sales, self.clean_products)
+
     @cached_property
     def product_ranking(self) -> DataFrame:
         return marts.product_ranking(self.clean_sales, self.clean_products)

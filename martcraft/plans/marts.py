@@ -158,21 +158,26 @@ def customer_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.col("_last").alias("last_purchase"))
 
 
-def product_ranking(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sold product id, registered or not, ranked by revenue overall and per category.
-
-    Unregistered ids share the placeholder category; case variants of a
-    category are separate categories.  Ties are broken by product id.
-    """
+def sold_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sold product id, registered or not, with its totals and attributes (no ranks)."""
     totals = sales.groupBy("product_id").agg(
         F.max("product_registered").alias("product_registered"),
         _count().alias("sales_count"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("revenue").cast(TOTAL).alias("revenue"))
     joined = totals.join(_product_attributes(products), "product_id", "left")
-    rows = joined.select(
+    return joined.select(
         "product_id", *_with_placeholders(), "product_registered", "sales_count", "units",
         "revenue", half_up_div(F.col("revenue"), F.col("sales_count")).alias("avg_ticket"))
+
+
+def product_ranking(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sold product id, registered or not, ranked by revenue overall and per category.
+
+    Unregistered ids share the placeholder category; case variants of a
+    category are separate categories.  Ties are broken by product id.
+    """
+    rows = sold_products(sales, products)
     order = [F.col("revenue").desc(), F.col("product_id").asc()]
     ranked = global_rank(rows, order, "revenue_rank")
     return rank_within(ranked, ["category"], order, "category_rank")

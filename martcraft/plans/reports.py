@@ -214,11 +214,20 @@ def revenue_by_region(segments: DataFrame) -> DataFrame:
 
 
 def top_customers(segments: DataFrame, k: int = 20) -> DataFrame:
-    """The customers ranked 1..k by revenue, read off the precomputed rank."""
-    return (segments.filter(F.col("revenue_rank") <= k)
-            .select("revenue_rank", "customer_id", "customer_name", "segment", "region",
-                    "purchases", "revenue", "avg_ticket")
-            .orderBy("revenue_rank"))
+    """The k customers with the highest revenue (ties by id) with their revenue rank.
+
+    Positions 1..k of that order are exactly revenue ranks 1..k, so this
+    needs only a per-task top-k, not a sort of every customer; a frame that
+    already carries ``revenue_rank`` is filtered on it instead.
+    """
+    cols = ("customer_id", "customer_name", "segment", "region", "purchases", "revenue",
+            "avg_ticket")
+    if "revenue_rank" in segments.columns:
+        return (segments.filter(F.col("revenue_rank") <= k)
+                .select("revenue_rank", *cols).orderBy("revenue_rank"))
+    best = top_k(segments.select(*cols), [F.col("revenue").desc(), F.col("customer_id").asc()],
+                 k, "revenue_rank")
+    return best.orderBy("revenue_rank")
 
 
 def vip_summary(segments: DataFrame, vip: str = "VIP") -> DataFrame:
