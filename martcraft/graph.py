@@ -1,8 +1,8 @@
 """The table graph: raw sources -> cleaned tables -> marts, built lazily.
 
-A :class:`Pipeline` reads the raw sources of one folder (or takes already
+A :class:`TableGraph` reads the raw sources of one folder (or takes already
 loaded frames) and exposes every cleaned table and mart as a lazily built
-DataFrame, each built at most once per pipeline.  Nothing runs until a
+DataFrame, each built at most once per graph.  Nothing runs until a
 result is collected or written, except the distributed ranks, which
 checkpoint their sorted input.
 """
@@ -18,7 +18,7 @@ from martcraft.session import checkpoint_dir, use_utc
 from martcraft.sources.readers import load_source
 
 
-class Pipeline:
+class TableGraph:
     """Cleaned tables and marts over one set of raw sources."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,

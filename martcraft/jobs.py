@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler or notebook calls.  Every job reads
 the raw ``<name>.parquet`` sources of ``source_dir`` with their declared
-schemas and builds what it needs through :class:`martcraft.pipeline.Pipeline`.
+schemas and builds what it needs through :class:`martcraft.graph.TableGraph`.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martcraft.pipeline import MART_TABLES, Pipeline
+from martcraft.graph import MART_TABLES, TableGraph
 from martcraft.plans import analytics, profiling, quality, refresh, reports
 from martcraft.plans.contracts import TABLE_CONTRACTS, with_comments
 from martcraft.sources.schemas import SOURCE_SCHEMAS
@@ -34,262 +34,262 @@ FACET_FIELD = "category"
 BREAKDOWN_DIMENSIONS = ("segment", "channel")
 
 
-def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    return Pipeline(spark, source_dir)
+def _graph(spark: SparkSession, source_dir: str) -> TableGraph:
+    return TableGraph(spark, source_dir)
 
 
 # --- cleaned tables -----------------------------------------------------------------------
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_products
+    return _graph(spark, source_dir).clean_products
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_customers
+    return _graph(spark, source_dir).clean_customers
 
 
 def clean_competitor_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_competitor_prices
+    return _graph(spark, source_dir).clean_competitor_prices
 
 
 def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_sales
+    return _graph(spark, source_dir).clean_sales
 
 
 # --- marts --------------------------------------------------------------------------------
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).customer_segments
+    return _graph(spark, source_dir).customer_segments
 
 
 def sales_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).sales_detail
+    return _graph(spark, source_dir).sales_detail
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).daily_sales
+    return _graph(spark, source_dir).daily_sales
 
 
 def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).product_sales
+    return _graph(spark, source_dir).product_sales
 
 
 def customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).customer_sales
+    return _graph(spark, source_dir).customer_sales
 
 
 def product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).product_ranking
+    return _graph(spark, source_dir).product_ranking
 
 
 def hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).hourly_sales
+    return _graph(spark, source_dir).hourly_sales
 
 
 def price_position(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).price_position
+    return _graph(spark, source_dir).price_position
 
 
 # --- commercial reports -------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_kpis(_pipeline(spark, source_dir).sales_detail)
+    return reports.sales_kpis(_graph(spark, source_dir).sales_detail)
 
 
 def filtered_sales_kpis(spark: SparkSession, source_dir: str,
                         filters: dict | None = None) -> DataFrame:
-    detail = _pipeline(spark, source_dir).sales_detail
+    detail = _graph(spark, source_dir).sales_detail
     return reports.sales_kpis(reports.apply_filters(detail, filters or COMMERCIAL_FILTERS))
 
 
 def revenue_by_day_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_day_channel(_pipeline(spark, source_dir).sales_detail)
+    return reports.revenue_by_day_channel(_graph(spark, source_dir).sales_detail)
 
 
 def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_channel(_pipeline(spark, source_dir).sales_detail)
+    return reports.revenue_by_channel(_graph(spark, source_dir).sales_detail)
 
 
 def avg_revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.avg_revenue_by_weekday(_pipeline(spark, source_dir).sales_detail)
+    return reports.avg_revenue_by_weekday(_graph(spark, source_dir).sales_detail)
 
 
 def revenue_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_hour(_pipeline(spark, source_dir).sales_detail)
+    return reports.revenue_by_hour(_graph(spark, source_dir).sales_detail)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_category(_pipeline(spark, source_dir).sales_detail)
+    return reports.revenue_by_category(_graph(spark, source_dir).sales_detail)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products(_pipeline(spark, source_dir).sales_detail)
+    return reports.top_products(_graph(spark, source_dir).sales_detail)
 
 
 def facet_counts(spark: SparkSession, source_dir: str, field: str = FACET_FIELD,
                  filters: dict | None = None) -> DataFrame:
-    detail = _pipeline(spark, source_dir).sales_detail
+    detail = _graph(spark, source_dir).sales_detail
     return reports.facet_counts(detail, field, filters or COMMERCIAL_FILTERS)
 
 
 def executive_kpis(spark: SparkSession, source_dir: str, filters: dict | None = None) -> DataFrame:
-    return reports.executive_kpis(_pipeline(spark, source_dir).sales_detail,
+    return reports.executive_kpis(_graph(spark, source_dir).sales_detail,
                                   filters or BOARD_FILTERS)
 
 
 def sales_by_region_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_region_category(_pipeline(spark, source_dir).sales_detail)
+    return reports.sales_by_region_category(_graph(spark, source_dir).sales_detail)
 
 
 def sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_brand(_pipeline(spark, source_dir).sales_detail)
+    return reports.sales_by_brand(_graph(spark, source_dir).sales_detail)
 
 
 def ticket_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ticket_by_channel(_pipeline(spark, source_dir).sales_detail)
+    return reports.ticket_by_channel(_graph(spark, source_dir).sales_detail)
 
 
 def sales_breakdown(spark: SparkSession, source_dir: str,
                     by: tuple[str, ...] = BREAKDOWN_DIMENSIONS) -> DataFrame:
-    return reports.sales_breakdown(_pipeline(spark, source_dir).sales_detail, by)
+    return reports.sales_breakdown(_graph(spark, source_dir).sales_detail, by)
 
 
 def vip_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.vip_channel_mix(_pipeline(spark, source_dir).sales_detail)
+    return reports.vip_channel_mix(_graph(spark, source_dir).sales_detail)
 
 
 # --- customer reports ---------------------------------------------------------------------
 
 def customer_vip_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_vip_share(_pipeline(spark, source_dir).customer_segments)
+    return reports.customer_vip_share(_graph(spark, source_dir).customer_segments)
 
 
 def filtered_customer_segments(spark: SparkSession, source_dir: str,
                                filters: dict | None = None) -> DataFrame:
-    shares = reports.customer_vip_share(_pipeline(spark, source_dir).customer_segments)
+    shares = reports.customer_vip_share(_graph(spark, source_dir).customer_segments)
     return reports.apply_filters(shares, filters or CUSTOMER_FILTERS)
 
 
 def customer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    shares = reports.customer_vip_share(_pipeline(spark, source_dir).customer_segments)
+    shares = reports.customer_vip_share(_graph(spark, source_dir).customer_segments)
     return reports.customer_kpis(shares)
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.segment_summary(_pipeline(spark, source_dir).segmented_customers)
+    return reports.segment_summary(_graph(spark, source_dir).segmented_customers)
 
 
 def revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_region(_pipeline(spark, source_dir).segmented_customers)
+    return reports.revenue_by_region(_graph(spark, source_dir).segmented_customers)
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers(_pipeline(spark, source_dir).segmented_customers)
+    return reports.top_customers(_graph(spark, source_dir).segmented_customers)
 
 
 def vip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.vip_summary(_pipeline(spark, source_dir).segmented_customers)
+    return reports.vip_summary(_graph(spark, source_dir).segmented_customers)
 
 
 # --- pricing reports ----------------------------------------------------------------------
 
 def pricing_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.pricing_kpis(_pipeline(spark, source_dir).price_position)
+    return reports.pricing_kpis(_graph(spark, source_dir).price_position)
 
 
 def price_class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_class_summary(_pipeline(spark, source_dir).price_position)
+    return reports.price_class_summary(_graph(spark, source_dir).price_position)
 
 
 def price_gap_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_gap_by_category(_pipeline(spark, source_dir).price_position)
+    return reports.price_gap_by_category(_graph(spark, source_dir).price_position)
 
 
 def overpriced_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.overpriced_products(_pipeline(spark, source_dir).price_position)
+    return reports.overpriced_products(_graph(spark, source_dir).price_position)
 
 
 def filtered_price_position(spark: SparkSession, source_dir: str,
                             filters: dict | None = None) -> DataFrame:
-    position = _pipeline(spark, source_dir).price_position
+    position = _graph(spark, source_dir).price_position
     return reports.flag_pricing_rows(reports.apply_filters(position, filters or PRICING_FILTERS))
 
 
 # --- catalogue and product analyses -------------------------------------------------------
 
 def catalogue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.catalogue_kpis(_pipeline(spark, source_dir).product_sales)
+    return reports.catalogue_kpis(_graph(spark, source_dir).product_sales)
 
 
 def best_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.best_sellers(_pipeline(spark, source_dir).sold_products)
+    return reports.best_sellers(_graph(spark, source_dir).sold_products)
 
 
 def peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.peak_hour(_pipeline(spark, source_dir).hourly_sales)
+    return reports.peak_hour(_graph(spark, source_dir).hourly_sales)
 
 
 def suspect_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.suspect_revenue_by_day(_pipeline(spark, source_dir).daily_sales)
+    return reports.suspect_revenue_by_day(_graph(spark, source_dir).daily_sales)
 
 
 def unregistered_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _graph(spark, source_dir)
     return analytics.unregistered_product_sales(p.clean_sales, p.clean_products)
 
 
 def sales_before_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _graph(spark, source_dir)
     return analytics.sales_before_listing(p.clean_sales, p.clean_products)
 
 
 def price_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.price_by_channel(_pipeline(spark, source_dir).clean_sales)
+    return analytics.price_by_channel(_graph(spark, source_dir).clean_sales)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.rfm_scores(_pipeline(spark, source_dir).customer_sales)
+    return analytics.rfm_scores(_graph(spark, source_dir).customer_sales)
 
 
 def segment_cut_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.segment_cut_calibration(_pipeline(spark, source_dir).segmented_customers)
+    return analytics.segment_cut_calibration(_graph(spark, source_dir).segmented_customers)
 
 
 def monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _graph(spark, source_dir)
     return analytics.monthly_cohorts(
         p.clean_sales.join(p.clean_customers.select("customer_id"), "customer_id", "left_semi"))
 
 
 def approx_hourly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_hourly_unique_customers(_pipeline(spark, source_dir).clean_sales)
+    return analytics.approx_hourly_unique_customers(_graph(spark, source_dir).clean_sales)
 
 
 # --- raw profiling ------------------------------------------------------------------------
 
 def profile_defects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.profile_defects(_pipeline(spark, source_dir).raw("shop_sales"))
+    return profiling.profile_defects(_graph(spark, source_dir).raw("shop_sales"))
 
 
 def profile_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.profile_numeric(_pipeline(spark, source_dir).raw("shop_sales"))
+    return profiling.profile_numeric(_graph(spark, source_dir).raw("shop_sales"))
 
 
 def multi_price_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.multi_price_products(_pipeline(spark, source_dir).raw("shop_sales"))
+    return profiling.multi_price_products(_graph(spark, source_dir).raw("shop_sales"))
 
 
 def channel_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.channel_value_counts(_pipeline(spark, source_dir).raw("shop_sales"))
+    return profiling.channel_value_counts(_graph(spark, source_dir).raw("shop_sales"))
 
 
 def duplicate_sale_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.duplicate_sale_ids(_pipeline(spark, source_dir).raw("shop_sales"))
+    return profiling.duplicate_sale_ids(_graph(spark, source_dir).raw("shop_sales"))
 
 
 # --- quality ------------------------------------------------------------------------------
 
-def published_tables(p: Pipeline) -> dict[str, DataFrame]:
+def published_tables(p: TableGraph) -> dict[str, DataFrame]:
     """Cleaned tables and marts as they are published (marts with column comments)."""
     tables = {name: p.table(name) for name in
               ("clean_products", "clean_customers", "clean_competitor_prices", "clean_sales")}
@@ -299,12 +299,12 @@ def published_tables(p: Pipeline) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir, materialize=True)
+    p = TableGraph(spark, source_dir, materialize=True)
     return quality.quality_report(spark, published_tables(p))
 
 
 def row_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = Pipeline(spark, source_dir, enforce_rules=False)
+    p = TableGraph(spark, source_dir, enforce_rules=False)
     return quality.row_rule_report({name: p.table(name) for name in
                                     ("clean_products", "clean_customers",
                                      "clean_competitor_prices", "clean_sales")})
@@ -328,7 +328,7 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
     Returns one row per written table with its row count; raises after
     writing when a quality check fails.
     """
-    p = _pipeline(spark, source_dir)
+    p = _graph(spark, source_dir)
     raw = {name: p.raw(name) for name in SOURCE_SCHEMAS}
     results, _ = refresh.refresh_all(spark, raw, _store(spark, DATABASE, root))
     return refresh.results_frame(spark, results)
@@ -336,6 +336,6 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 def publish_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and publish the eight marts with comments and clustering; rows per table."""
-    results = refresh.publish_marts(spark, Pipeline(spark, source_dir, materialize=True),
+    results = refresh.publish_marts(spark, TableGraph(spark, source_dir, materialize=True),
                                     _store(spark, DATABASE, root))
     return refresh.results_frame(spark, results)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaned tables.
+"""Expected-result SQL (DuckDB dialect) for the cleaned tables.
 
 Each constant computes one cleaned table from the raw tables registered as
 views under their source names; the tests compare the Spark results with it.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marts, over the raw source views."""
+"""Expected-result SQL (DuckDB dialect) for the marts, over the raw source views."""
 
 from __future__ import annotations
 

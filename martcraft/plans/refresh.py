@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martcraft.pipeline import Pipeline
+from martcraft.graph import TableGraph
 from martcraft.plans import cleaning, marts, quality
 from martcraft.plans.contracts import TABLE_CONTRACTS
 from martcraft.sources.readers import load_source
@@ -40,9 +40,9 @@ def ingest_sources(spark: SparkSession, source_dir: str, store: TableStore,
     return [store.replace(name, frames[name]) for name in sources]
 
 
-def publish_marts(spark: SparkSession, pipeline: Pipeline, store: TableStore) -> list[WriteResult]:
+def publish_marts(spark: SparkSession, graph: TableGraph, store: TableStore) -> list[WriteResult]:
     """Write the eight marts with comments, table comments and clustering."""
-    return [store.replace(name, pipeline.table(name), TABLE_CONTRACTS[name])
+    return [store.replace(name, graph.table(name), TABLE_CONTRACTS[name])
             for name in ("customer_segments", "daily_sales", "product_sales", "customer_sales",
                          "product_ranking", "hourly_sales", "price_position", "sales_detail")]
 

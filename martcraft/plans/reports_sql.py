@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, analyses and raw profiles.
+"""Expected-result SQL (DuckDB dialect) for the reports, analyses and raw profiles.
 
 Each constant is named for what it computes and reads the raw source views;
 the cleaned tables and marts come from the shared CTEs.

@@ -108,7 +108,7 @@ def compare_rows(spark_rows, spark_cols, duck_cols, duck_result, ordered: bool =
 
 @pytest.fixture(scope="session")
 def against_sql():
-    """Compare a Spark DataFrame with reference SQL over the same source folder."""
+    """Compare a Spark DataFrame with SQL stating the expected result over the same source folder."""
 
     def check(df, sql: str, source_dir: str, ordered: bool = False):
         cols, rows = duck_rows(source_dir, sql)

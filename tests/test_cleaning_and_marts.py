@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from martcraft.pipeline import Pipeline
+from martcraft.graph import TableGraph
 from martcraft.sources.lookup import state_lookup
 from martcraft.sources.schemas import (COMPETITOR_QUOTES, SHOP_CUSTOMERS, SHOP_PRODUCTS,
                                        SHOP_SALES)
@@ -16,7 +16,7 @@ T0 = dt.datetime(2025, 11, 10, 12, 0, 0)
 LOAD = dt.datetime(2025, 11, 11, 3, 0, 0)
 
 
-def make_pipeline(spark, sales, products, customers, quotes=()):
+def make_graph(spark, sales, products, customers, quotes=()):
     raw = {
         "shop_sales": spark.createDataFrame(list(sales), SHOP_SALES),
         "shop_products": spark.createDataFrame(list(products), SHOP_PRODUCTS),
@@ -24,7 +24,7 @@ def make_pipeline(spark, sales, products, customers, quotes=()):
         "competitor_quotes": spark.createDataFrame(list(quotes), COMPETITOR_QUOTES),
         "br_states": state_lookup(spark),
     }
-    return Pipeline(spark, raw=raw)
+    return TableGraph(spark, raw=raw)
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,7 @@ def small(spark):
         ("prd_4", "Loja A", 100.0, ""),
         ("prd_9", "Loja A", 1.0, None),                     # product not in the catalogue
     ]
-    return make_pipeline(spark, sales, products, customers, quotes)
+    return make_graph(spark, sales, products, customers, quotes)
 
 
 def by_key(df, key="sale_id"):
@@ -82,7 +82,7 @@ def test_clean_customers(small):
 
 
 def test_unknown_state_fails(spark):
-    p = make_pipeline(spark, [], [], [("cus_x", "Nome", "XX", "Brasil", None)])
+    p = make_graph(spark, [], [], [("cus_x", "Nome", "XX", "Brasil", None)])
     with pytest.raises(Exception, match="region_not_null"):
         p.clean_customers.collect()
 
@@ -111,7 +111,7 @@ def test_clean_competitor_prices(small):
 
 
 def test_price_rule_fails_on_rounded_zero(spark):
-    p = make_pipeline(spark, [], [("prd_z", "Z", "C", "B", 0.004, None)], [])
+    p = make_graph(spark, [], [("prd_z", "Z", "C", "B", 0.004, None)], [])
     with pytest.raises(Exception, match="price_positive"):
         p.clean_products.collect()
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martcraft import jobs
-from martcraft.pipeline import Pipeline
+from martcraft.graph import TableGraph
 from martcraft.plans import refresh
 from martcraft.plans.quality import QualityCheckFailed
 from martcraft.sources.lookup import BRAZILIAN_STATES, state_lookup
@@ -52,7 +52,7 @@ def test_state_lookup_matches_the_table(spark, sf0001):
 
 
 def _raw(spark, source_dir):
-    p = Pipeline(spark, source_dir)
+    p = TableGraph(spark, source_dir)
     return {name: p.raw(name) for name in SOURCE_SCHEMAS}
 
 
@@ -64,7 +64,7 @@ def test_refresh_writes_all_tables_then_reports(spark, sf0001, tmp_path):
         "clean_products", "clean_customers", "clean_sales", "clean_competitor_prices",
         "customer_segments", "daily_sales", "product_sales", "customer_sales",
         "product_ranking", "hourly_sales", "price_position", "sales_detail"]
-    p = Pipeline(spark, sf0001)
+    p = TableGraph(spark, sf0001)
     for r in results:
         expected = p.table(r.table)
         written = spark.table(f"r_full.{r.table}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martcraft import jobs
-from martcraft.pipeline import Pipeline
+from martcraft.graph import TableGraph
 from martcraft.plans import quality
 from martcraft.plans.cleaning import clean_sales
 
@@ -48,7 +48,7 @@ def test_row_checks(spark):
 
 
 def test_quality_report_fails_on_broken_tables(spark, sf0001):
-    tables = jobs.published_tables(Pipeline(spark, sf0001))
+    tables = jobs.published_tables(TableGraph(spark, sf0001))
     tables["sales_detail"] = tables["sales_detail"].unionByName(tables["sales_detail"].limit(1))
     report = {r["check"]: (r["violations"], r["status"]) for r in
               quality.quality_report(spark, tables).collect()}
@@ -79,7 +79,7 @@ def test_profile_reads_only_the_price_column(spark, sf0001):
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
-    p = Pipeline(spark, sf0001)
+    p = TableGraph(spark, sf0001)
     raw = p.raw("shop_sales")
     products = p.clean_products
     a = clean_sales(raw, products)

@@ -1,4 +1,4 @@
-"""Reports, analyses, profiles and checks against their reference SQL."""
+"""Reports, analyses, profiles and checks against SQL stating their expected results."""
 
 from __future__ import annotations
 

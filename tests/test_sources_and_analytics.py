@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martcraft import jobs
-from martcraft.pipeline import Pipeline
+from martcraft.graph import TableGraph
 from martcraft.plans import analytics, marts
 from martcraft.sources.object_store import MissingSetting, object_store_config
 
@@ -33,7 +33,7 @@ def test_object_store_missing_setting_raises(missing):
 
 
 def test_approx_unique_customers_within_error(spark, sf001):
-    p = Pipeline(spark, sf001)
+    p = TableGraph(spark, sf001)
     approx = analytics.approx_hourly_unique_customers(p.clean_sales)
     exact = marts.hourly_sales(p.clean_sales)
     keys = ["sale_date", "hour", "channel"]
@@ -51,7 +51,7 @@ def test_approx_unique_customers_within_error(spark, sf001):
 def test_segment_cut_calibration_within_allowed_positions(spark, sf001):
     got = jobs.segment_cut_calibration(spark, sf001).first()
     revenues = sorted(r["revenue"] for r in
-                      Pipeline(spark, sf001).segmented_customers.select("revenue").collect())
+                      TableGraph(spark, sf001).segmented_customers.select("revenue").collect())
     n = len(revenues)
     slack = max(1, int(0.005 * n))
     for cut, q in ((got["vip_cut"], 0.80), (got["top_tier_cut"], 0.30)):
@@ -64,7 +64,7 @@ def test_segment_cut_calibration_within_allowed_positions(spark, sf001):
 
 def test_rfm_scores_cover_buyers_and_fifths(spark, sf0001):
     scores = jobs.rfm_scores(spark, sf0001)
-    buyers = Pipeline(spark, sf0001).customer_sales.filter(F.col("sales_count") > 0).count()
+    buyers = TableGraph(spark, sf0001).customer_sales.filter(F.col("sales_count") > 0).count()
     assert scores.count() == buyers
     counts = {r["r_score"]: r["count"] for r in scores.groupBy("r_score").count().collect()}
     assert set(counts) == {1, 2, 3, 4, 5} and max(counts.values()) - min(counts.values()) <= 1

@@ -1,10 +1,10 @@
-"""Cleaned tables and marts against their reference SQL on the sf0.01 tables."""
+"""Cleaned tables and marts against SQL stating their expected results on the sf0.01 tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from martcraft.pipeline import Pipeline
+from martcraft.graph import TableGraph
 from martcraft.plans import cleaning_sql, marts_sql
 
 CASES = {
@@ -24,10 +24,10 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def pipeline(spark, sf001):
-    return Pipeline(spark, sf001)
+def graph(spark, sf001):
+    return TableGraph(spark, sf001)
 
 
 @pytest.mark.parametrize("name", list(CASES))
-def test_table_matches_sql(pipeline, sf001, against_sql, name):
-    against_sql(pipeline.table(name), CASES[name], sf001)
+def test_table_matches_sql(graph, sf001, against_sql, name):
+    against_sql(graph.table(name), CASES[name], sf001)
