@@ -29,10 +29,19 @@ def new_run_id() -> str:
 
 def cluster(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lay rows out by ``columns``: range-partitioned and sorted, so each file covers a
-    narrow range of them and Parquet min/max statistics let filters skip files."""
+    narrow range of them and Parquet min/max statistics let filters skip files.
+
+    A hash of the whole row is the last range key, so a value shared by many
+    rows (one busy day, one segment) is split over several tasks and files
+    instead of being written by one.
+    """
     if not columns:
         return df
-    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
+    return (df.withColumn("_spread", spread)
+            .repartitionByRange(*columns, "_spread")
+            .sortWithinPartitions(*columns)
+            .drop("_spread"))
 
 
 @dataclass
