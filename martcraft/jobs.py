@@ -243,6 +243,11 @@ def sales_before_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sales_before_listing(p.clean_sales, p.clean_products)
 
 
+def quote_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _graph(spark, source_dir)
+    return analytics.quote_history(g.raw("competitor_quotes"), g.clean_products)
+
+
 def price_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.price_by_channel(_graph(spark, source_dir).clean_sales)
 

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from martcraft.functions.money import TOTAL, half_up_div, money_sum
+from martcraft.functions.classify import pct_gap
+from martcraft.functions.money import TOTAL, half_up_div, money_sum, to_money
 from martcraft.operators.rank import global_rank
+from martcraft.plans.cleaning import LOW_QUOTE_RATIO, parse_collection_time
 from martcraft.session import checkpoint_dir
 
 # Reference date of the recency score.
@@ -161,6 +163,29 @@ def monthly_cohorts(sales: DataFrame) -> DataFrame:
                       "customers", "sales_count", "revenue")
 
 
+def quote_history(raw_quotes: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distinct competitor quote of a catalogue product over time, before the
+    cleaned table keeps only the latest one per competitor.
+
+    Quotes are parsed and rounded as in the cleaned table; exact repeats
+    collapse.  Each carries our current price, the percent gap of our price to
+    the quote and the implausibly-low flag, so a competitor's price moves can
+    be followed.
+    """
+    parsed = raw_quotes.select(
+        "product_id", "competitor",
+        parse_collection_time(F.col("collected_at")).alias("collected_at"),
+        to_money("competitor_price").alias("competitor_price")).dropDuplicates()
+    ours = products.select("product_id", F.col("current_price").alias("our_price"))
+    joined = parsed.join(ours, "product_id", "inner")
+    suspect = F.coalesce(F.col("competitor_price") < F.col("our_price") * F.lit(LOW_QUOTE_RATIO),
+                         F.lit(False))
+    return joined.select("product_id", "competitor", "collected_at", "competitor_price",
+                         "our_price",
+                         pct_gap(F.col("our_price"), F.col("competitor_price")).alias("pct_vs_quote"),
+                         suspect.alias("suspect_price"))
+
+
 def price_by_channel(sales: DataFrame) -> DataFrame:
     """Lowest, mean and highest cleaned unit price per product and channel."""
     out = sales.groupBy("product_id", "channel").agg(

@@ -227,6 +227,18 @@ SELECT s.product_id, max(p.listed_at) AS listed_at, count(*) AS early_sales,
 FROM clean_sales s LEFT JOIN clean_products p ON s.product_id = p.product_id
 WHERE s.sold_before_listing GROUP BY s.product_id""")
 
+QUOTE_HISTORY_SQL = _with("""
+SELECT q.product_id, q.competitor, q.collected_at, q.competitor_price, p.current_price AS our_price,
+       CAST(CAST(CASE WHEN q.competitor_price = 0 THEN NULL ELSE
+            sign(CAST((p.current_price - q.competitor_price) * 1000000 AS HUGEINT)) *
+            ((2 * abs(CAST((p.current_price - q.competitor_price) * 1000000 AS HUGEINT))
+              + CAST(q.competitor_price * 100 AS HUGEINT))
+             // (2 * CAST(q.competitor_price * 100 AS HUGEINT))) END AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(18,2)) AS pct_vs_quote,
+       coalesce(q.competitor_price < p.current_price * 0.60, false) AS suspect_price
+FROM (SELECT DISTINCT product_id, competitor, collected_at, competitor_price FROM quotes_parsed) q
+JOIN clean_products p ON q.product_id = p.product_id""")
+
 PRICE_BY_CHANNEL_SQL = _with(f"""
 SELECT product_id, channel, count(*) AS sales_count, min(unit_price) AS min_price,
        {cents_ratio_sql('sum(unit_price)', 'count(*)')} AS avg_price, max(unit_price) AS max_price

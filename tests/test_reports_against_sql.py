@@ -19,7 +19,7 @@ REPORTS = [
     "pricing_kpis", "price_class_summary", "price_gap_by_category", "overpriced_products",
     "filtered_price_position", "catalogue_kpis", "best_sellers", "peak_hour",
     "suspect_revenue_by_day", "unregistered_product_sales", "sales_before_listing",
-    "price_by_channel", "rfm_scores", "profile_defects", "profile_numeric",
+    "price_by_channel", "quote_history", "rfm_scores", "profile_defects", "profile_numeric",
     "multi_price_products", "channel_value_counts", "duplicate_sale_ids",
 ]
 
