@@ -20,13 +20,41 @@ RECOMMENDED_CONF = {
 }
 
 
+MIB = 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int, target_partition_mib: int = 128,
+                scan_split_mib: int = 256) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of sources on ``total_cores`` cores.
+
+    The initial shuffle partition count gives every reducer about
+    ``target_partition_mib`` of input (never fewer than two per core); adaptive
+    execution then coalesces small partitions to that size and splits skewed
+    ones, so each task's working set fits in executor memory and spills
+    rarely.  Scans read ``scan_split_mib`` per task.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // (target_partition_mib * MIB)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": f"{scan_split_mib}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mib}m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "martcraft",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                  total_cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    With ``input_bytes`` and ``total_cores`` the partition settings of
+    :func:`sizing_conf` are added; ``conf`` overrides everything.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = sizing_conf(input_bytes, total_cores) if input_bytes and total_cores else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -104,3 +104,12 @@ def test_half_up_div_zero_denominator_is_null(spark):
     df = spark.createDataFrame([(Decimal("5.00"), 0), (Decimal("5.00"), None)],
                                "num decimal(18,2), den long")
     assert [r[0] for r in df.select(half_up_div(F.col("num"), F.col("den"))).collect()] == [None, None]
+
+
+def test_sizing_conf_scales_with_input():
+    from martcraft.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, 8)
+    big = sizing_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (128 * 1024 ** 2))
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "128m"
