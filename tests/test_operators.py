@@ -131,3 +131,30 @@ def test_skew_safe_join_salts_when_adaptive_splitting_is_off(spark):
         assert "_salt" in got._jdf.queryExecution().analyzed().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_adaptive_strategy_splits_a_hot_key(spark):
+    rows = [(f"f{i}", "hot" if i % 3 == 0 else f"k{i % 500}", i) for i in range(30000)]
+    fact = spark.createDataFrame(rows, "fid string, key string, v int").repartition(8)
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(500)],
+                                "key string, label string").repartition(8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = skew_safe_left_join(fact, dim, "key", "fid", strategy="adaptive")
+        assert len(joined.collect()) == len(rows)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan and "skew=true" in plan
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
