@@ -107,3 +107,20 @@ def test_fail_rule_stops_before_replacing(spark, sf0001, tmp_path):
 
 def test_inline_lookup_has_27_states(spark):
     assert state_lookup(spark).count() == 27
+
+
+def test_published_detail_files_cover_narrow_date_ranges(spark, sf0001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"), "r_layout")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")     # keep the small table spread over several files
+    try:
+        refresh.publish_marts(spark, TableGraph(spark, sf0001), store)
+    finally:
+        spark.conf.set(key, "true")
+    ranges = (spark.table("r_layout.sales_detail")
+              .groupBy(F.input_file_name().alias("f"))
+              .agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
+              .orderBy("lo", "hi").collect())
+    assert len(ranges) > 1
+    for before, after in zip(ranges, ranges[1:]):
+        assert after["lo"] >= before["hi"]
