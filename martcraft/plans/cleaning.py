@@ -17,8 +17,8 @@ from martcraft.functions.calendar import calendar_columns
 from martcraft.functions.classify import price_band
 from martcraft.functions.money import line_revenue, to_money
 from martcraft.functions.text import clean_name, trim_spaces
+from martcraft.operators.catalogue import flag_catalogue, flag_low_quotes
 from martcraft.operators.dedup import keep_first
-from martcraft.operators.joins import skew_safe_left_join
 from martcraft.operators.outliers import flag_above_sigma
 from martcraft.operators.rules import FAIL, WARN, Rule, enforce, is_false, not_null, positive
 
@@ -147,12 +147,8 @@ def clean_competitor_prices(raw: DataFrame, products: DataFrame,
         parse_collection_time(F.col("collected_at")).alias("collected_at"))
     latest = keep_first(parsed, ["product_id", "competitor"],
                         [-F.unix_micros("collected_at"), F.col("competitor_price")])
-    ours = products.select("product_id", F.col("current_price").alias("_our_price"))
-    joined = latest.join(ours, "product_id", "left")
-    suspect = F.coalesce(F.col("competitor_price") < F.col("_our_price") * F.lit(LOW_QUOTE_RATIO),
-                         F.lit(False))
-    out = joined.select("product_id", "competitor", "competitor_price", "collected_at",
-                        suspect.alias("suspect_price"))
+    out = flag_low_quotes(latest, products, LOW_QUOTE_RATIO).select(
+        "product_id", "competitor", "competitor_price", "collected_at", "suspect_price")
     return _guard(out, "clean_competitor_prices", enforce_rules)
 
 
@@ -188,10 +184,7 @@ def finish_sales(survivors: DataFrame, products: DataFrame, suspect: Column | No
         flagged = flag_above_sigma(priced, "unit_price", "suspect_price", sigmas)
     else:
         flagged = priced.withColumn("suspect_price", F.coalesce(suspect, F.lit(False)))
-    listing = products.select("product_id", F.col("listed_at").alias("_listed_at"))
-    joined = skew_safe_left_join(flagged, listing, "product_id", "sale_id")
-    registered = F.col("_listed_at").isNotNull()
-    before = F.coalesce(registered & (F.col("sold_at") < F.col("_listed_at")), F.lit(False))
+    joined = flag_catalogue(flagged, products)
     cal = calendar_columns(F.col("sold_at"))
     return joined.select(
         "sale_id", "sold_at",
@@ -199,9 +192,7 @@ def finish_sales(survivors: DataFrame, products: DataFrame, suspect: Column | No
         cal["weekday_num"].alias("weekday_num"), cal["weekday"].alias("weekday"),
         "customer_id", "product_id", "channel", "quantity", "unit_price", "suspect_price",
         line_revenue("quantity", "unit_price").alias("revenue"),
-        registered.alias("product_registered"),
-        before.alias("sold_before_listing"),
-        (~before).alias("sold_after_listing"),
+        "product_registered", "sold_before_listing", "sold_after_listing",
         *[F.col(f"_keep_{c}").alias(c) for c in keep])
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.functions.calendar import weekday_name
-from martcraft.functions.classify import (UNREGISTERED, UNREGISTERED_PRODUCT, pct_gap,
-                                          price_class, segment)
+from martcraft.functions.classify import pct_gap, price_class, segment
 from martcraft.functions.money import (PRICE, TOTAL, half_up_div, zero_total, money_sum)
+from martcraft.operators.catalogue import with_product_attributes
 from martcraft.operators.joins import skew_safe_left_join
 from martcraft.operators.rank import global_rank, rank_within
 
@@ -72,20 +72,6 @@ def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
                        "revenue_rank")
 
 
-def _product_attributes(products: DataFrame) -> DataFrame:
-    return products.select(
-        "product_id",
-        F.col("product_name").alias("_name"), F.col("category").alias("_category"),
-        F.col("brand").alias("_brand"), F.col("price_band").alias("_band"))
-
-
-def _with_placeholders() -> list:
-    return [F.coalesce("_name", F.lit(UNREGISTERED_PRODUCT)).alias("product_name"),
-            F.coalesce("_category", F.lit(UNREGISTERED_PRODUCT)).alias("category"),
-            F.coalesce("_brand", F.lit(UNREGISTERED)).alias("brand"),
-            F.coalesce("_band", F.lit(UNREGISTERED)).alias("price_band")]
-
-
 def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
     """Every cleaned sale with its product, customer and segment.
 
@@ -99,13 +85,11 @@ def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) ->
     customer_dim = segments.select(
         "customer_id", F.col("customer_name").alias("_cname"), F.col("state").alias("_state"),
         F.col("region").alias("_region"), F.col("segment").alias("_segment"))
-    with_product = skew_safe_left_join(sales, _product_attributes(products), "product_id",
-                                       "sale_id")
+    with_product = with_product_attributes(sales, products, "sale_id")
     joined = skew_safe_left_join(with_product, customer_dim, "customer_id", "sale_id")
-    names = _with_placeholders()
     return joined.select(
         "sale_id", "sold_at", "sale_date", "weekday", "weekday_num", "hour", "channel",
-        "product_id", *names,
+        "product_id", "product_name", "category", "brand", "price_band",
         "customer_id", F.col("_cname").alias("customer_name"), F.col("_state").alias("state"),
         F.col("_region").alias("region"), F.col("_segment").alias("segment"),
         "quantity", "unit_price", "revenue", "product_registered", "sold_before_listing")
@@ -165,9 +149,10 @@ def sold_products(sales: DataFrame, products: DataFrame) -> DataFrame:
         _count().alias("sales_count"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("revenue").cast(TOTAL).alias("revenue"))
-    joined = totals.join(_product_attributes(products), "product_id", "left")
+    joined = with_product_attributes(totals, products, "product_id")
     return joined.select(
-        "product_id", *_with_placeholders(), "product_registered", "sales_count", "units",
+        "product_id", "product_name", "category", "brand", "price_band",
+        "product_registered", "sales_count", "units",
         "revenue", half_up_div(F.col("revenue"), F.col("sales_count")).alias("avg_ticket"))
 
 

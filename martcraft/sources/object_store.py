@@ -66,6 +66,11 @@ def object_store_config(env: Mapping[str, str]) -> ObjectStoreConfig:
         endpoint=env.get("AWS_ENDPOINT_URL") or None, prefix=env.get("SOURCE_PREFIX") or "")
 
 
+def object_store_options(env: Mapping[str, str]) -> dict[str, str]:
+    """The S3A options for the bucket described by ``env``; raises on a missing setting."""
+    return object_store_config(env).hadoop_options()
+
+
 def apply_object_store(spark: SparkSession, config: ObjectStoreConfig) -> None:
     """Set the S3A options on the session's Hadoop configuration."""
     hconf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from martcraft import jobs
 from martcraft.graph import TableGraph
 from martcraft.plans import analytics, marts
-from martcraft.sources.object_store import MissingSetting, object_store_config
+from martcraft.sources.object_store import MissingSetting, object_store_config, \
+    object_store_options
 
 # Made-up credentials for the test.
 ENV = {"AWS_ACCESS_KEY_ID": "test-key", "AWS_SECRET_ACCESS_KEY": "test-secret",
@@ -23,6 +24,7 @@ def test_object_store_settings():
     assert opts["fs.s3a.endpoint"] == "http://localhost:9000"
     assert opts["fs.s3a.path.style.access"] == "true"
     assert opts["fs.s3a.connection.ssl.enabled"] == "false"
+    assert object_store_options(ENV) == opts
 
 
 @pytest.mark.parametrize("missing", ["AWS_ACCESS_KEY_ID", "AWS_SECRET_ACCESS_KEY", "SOURCE_BUCKET"])
