@@ -8,13 +8,15 @@ schemas and builds what it needs through :class:`martcraft.graph.TableGraph`.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.graph import MART_TABLES, TableGraph
 from martcraft.plans import analytics, profiling, quality, refresh, reports
 from martcraft.plans.contracts import TABLE_CONTRACTS, with_comments
-from martcraft.sources.schemas import SOURCE_SCHEMAS
+from martcraft.sources.object_store import read_from_object_store
+from martcraft.sources.schemas import RAW_SOURCES, SOURCE_SCHEMAS
 from martcraft.sources.tables import TableStore
 
 # Databases the writing jobs use: raw copies of the sources, and cleaned tables plus marts.
@@ -327,6 +329,16 @@ def ingest_sources(spark: SparkSession, source_dir: str, root: str | None = None
     return refresh.results_frame(spark, refresh.ingest_sources(spark, source_dir, store))
 
 
+def object_store_ingest(spark: SparkSession, env: dict[str, str] | None = None,
+                        root: str | None = None) -> DataFrame:
+    """Read the four raw sources from the S3-compatible bucket named by the environment
+    and copy them into raw-layer tables; raises when a required setting is missing."""
+    settings = dict(os.environ if env is None else env)
+    frames = {name: read_from_object_store(spark, settings, name) for name in RAW_SOURCES}
+    return refresh.results_frame(spark, refresh.ingest_frames(frames,
+                                                              _store(spark, RAW_DATABASE, root)))
+
+
 def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild and replace every cleaned table and mart, then run the quality checks.
 

@@ -40,6 +40,11 @@ def ingest_sources(spark: SparkSession, source_dir: str, store: TableStore,
     return [store.replace(name, frames[name]) for name in sources]
 
 
+def ingest_frames(frames: Mapping[str, DataFrame], store: TableStore) -> list[WriteResult]:
+    """Copy already-read raw sources unchanged into raw-layer tables of the same names."""
+    return [store.replace(name, df) for name, df in frames.items()]
+
+
 def publish_marts(spark: SparkSession, graph: TableGraph, store: TableStore) -> list[WriteResult]:
     """Write the eight marts with comments, table comments and clustering."""
     return [store.replace(name, graph.table(name), TABLE_CONTRACTS[name])

@@ -34,6 +34,11 @@ def test_object_store_missing_setting_raises(missing):
         object_store_config(env)
 
 
+def test_object_store_ingest_needs_its_settings(spark):
+    with pytest.raises(MissingSetting, match="SOURCE_BUCKET"):
+        jobs.object_store_ingest(spark, {k: v for k, v in ENV.items() if k != "SOURCE_BUCKET"})
+
+
 def test_approx_unique_customers_within_error(spark, sf001):
     p = TableGraph(spark, sf001)
     approx = analytics.approx_hourly_unique_customers(p.clean_sales)
