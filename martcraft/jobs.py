@@ -17,7 +17,10 @@ from martcraft.plans import analytics, profiling, quality, refresh, reports
 from martcraft.plans.contracts import TABLE_CONTRACTS, with_comments
 from martcraft.sources.object_store import read_from_object_store
 from martcraft.sources.schemas import RAW_SOURCES, SOURCE_SCHEMAS
+from martcraft.session import checkpoint_dir
 from martcraft.sources.tables import TableStore
+from martcraft.streaming.merge import merge_loads
+from martcraft.streaming.segments import incremental_segments
 
 # Databases the writing jobs use: raw copies of the sources, and cleaned tables plus marts.
 RAW_DATABASE = "retail_raw"
@@ -356,3 +359,35 @@ def publish_marts(spark: SparkSession, source_dir: str, root: str | None = None)
     results = refresh.publish_marts(spark, TableGraph(spark, source_dir, materialize=True),
                                     _store(spark, DATABASE, root))
     return refresh.results_frame(spark, results)
+
+
+# --- incremental upkeep -------------------------------------------------------------------
+
+def _state_dir(spark: SparkSession, state_dir: str | None, name: str) -> str:
+    if state_dir:
+        return state_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
+def incremental_sales_merge(spark: SparkSession, source_dir: str,
+                            state_dir: str | None = None) -> DataFrame:
+    """Merge the raw sales into the cleaned sales one load day at a time.
+
+    Resumes after the last merged day recorded under ``state_dir`` (default:
+    a folder in the session's checkpoint folder); returns the cleaned table.
+    """
+    g = _graph(spark, source_dir)
+    merge = merge_loads(spark, g.raw("shop_sales"), g.clean_products.checkpoint(eager=True),
+                        _state_dir(spark, state_dir, "incremental_sales_merge"))
+    return merge.table()
+
+
+def incremental_customer_segments(spark: SparkSession, source_dir: str,
+                                  state_dir: str | None = None) -> DataFrame:
+    """Keep customer segments current load day by load day; returns the current segments."""
+    g = _graph(spark, source_dir)
+    upkeep = incremental_segments(
+        spark, g.raw("shop_sales"), g.clean_products.checkpoint(eager=True),
+        g.clean_customers.checkpoint(eager=True),
+        _state_dir(spark, state_dir, "incremental_customer_segments"))
+    return upkeep.segments()
