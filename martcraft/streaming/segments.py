@@ -121,6 +121,6 @@ def incremental_segments(spark: SparkSession, raw_sales: DataFrame, products: Da
                        .unionByName(merge.table().select("customer_id")).distinct())
         else:
             touched = upkeep.touched_customers(merge, load)
-            merge.merge(load, day)
+            merge.merge(load, day, report_days=False)
         upkeep.update(merge, touched, f"{tag}-{uuid.uuid4().hex[:8]}")
     return upkeep
