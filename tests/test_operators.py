@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from martcraft.operators.catalogue import fill_unregistered, flag_catalogue, flag_low_quotes
 from martcraft.operators.dedup import keep_first
 from martcraft.operators.joins import hot_keys, skew_safe_left_join
 from martcraft.operators.outliers import flag_above_sigma
@@ -158,3 +161,27 @@ def test_adaptive_strategy_splits_a_hot_key(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_catalogue_operators(spark):
+    products = spark.createDataFrame(
+        [("p1", Decimal("5.15"), dt.datetime(2025, 1, 2)), ("p2", Decimal("9.00"), None)],
+        "product_id string, current_price decimal(10,2), listed_at timestamp")
+    sales = spark.createDataFrame(
+        [("s1", "p1", dt.datetime(2025, 1, 2)), ("s2", "p1", dt.datetime(2025, 1, 1)),
+         ("s3", "p2", dt.datetime(2025, 1, 1)), ("s4", "p9", dt.datetime(2025, 1, 1))],
+        "sale_id string, product_id string, sold_at timestamp")
+    got = {r["sale_id"]: (r["product_registered"], r["sold_before_listing"], r["sold_after_listing"])
+           for r in flag_catalogue(sales, products).collect()}
+    assert got == {"s1": (True, False, True), "s2": (True, True, False),
+                   "s3": (False, False, True), "s4": (False, False, True)}
+    quotes = spark.createDataFrame([("p1", Decimal("3.09")), ("p1", Decimal("3.08")),
+                                    ("p9", Decimal("0.01"))],
+                                   "product_id string, competitor_price decimal(10,2)")
+    flags = [r["suspect_price"] for r in
+             flag_low_quotes(quotes, products, Decimal("0.60")).orderBy("competitor_price").collect()]
+    assert sorted(flags) == [False, False, True]
+    filled = fill_unregistered(spark.createDataFrame(
+        [(None, "Cat", None, None)],
+        "product_name string, category string, brand string, price_band string")).first()
+    assert tuple(filled) == ("Unregistered product", "Cat", "Unregistered", "Unregistered")
