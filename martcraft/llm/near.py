@@ -156,8 +156,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     members = (clusters.join(blocks, "root").withColumnRenamed("node", "key")
                .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
                .join(texts.select("key", "copies", "same_1", "same_2"), "key"))
+    # The merge join deals texts by document, as the removal of repeated rows needs, whatever the size.
     bodies = (docs.select(F.col("doc_id").cast("long").alias("key"), "text")
-              .join(scratch.save(members, "members"), "key").dropDuplicates(["key"]))
+              .join(scratch.save(members, "members").hint("merge"), "key").dropDuplicates(["key"]))
     dealt = bodies.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "root", "key", "copies", "block", "text", F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"))
@@ -184,5 +185,5 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """
     found = near_duplicates(docs, **settings)
     kept = (found.filter("doc_id = class_id").select(F.col("doc_id").alias("__kept")).distinct())
-    known = docs.join(kept, docs["doc_id"] == kept["__kept"]).drop("__kept").dropDuplicates(["doc_id"])
+    known = docs.join(kept.hint("merge"), docs["doc_id"] == kept["__kept"]).drop("__kept").dropDuplicates(["doc_id"])
     return known.unionByName(docs.filter("doc_id is null"))
