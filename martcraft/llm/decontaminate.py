@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +63,18 @@ def build_search(items: Iterable[tuple[object, str | None]], window: int = WINDO
     return [WordSearch(p, size) for size, p in sorted(patterns.items())]
 
 
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[tuple[Broadcast, bool]]:
+    """The searches for one block of items after another, and whether the block is the last."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null")
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = max(1, -(-size // block_bytes))
+    for block in range(blocks):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield (spark.sparkContext.broadcast(build_search(((r["item_id"], r["text"]) for r in part), window)),
+               block == blocks - 1)
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Where benchmark items occur in documents, word by word.
@@ -77,18 +90,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     after another, and every block meets every document; a benchmark of any
     size gives whole results in bounded memory.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "decontaminate")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = max(1, -(-size // block_bytes))
+    scratch = Scratch(docs.sparkSession, "decontaminate")
     state = docs.select("doc_id", "text", F.lit(None).cast("array<int>").alias("marks"),
                         F.lit(None).cast("array<string>").alias("items"))
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        searches = spark.sparkContext.broadcast(build_search((r["item_id"], r["text"]) for r in part.collect()))
-        last = block == blocks - 1
-
+    for searches, last in _blocks(benchmark, window, block_bytes):
         def search(batches, searches=searches, last=last):
             for whole in batches:
                 for batch in slices(whole, "text"):
@@ -114,11 +119,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     return state.select("doc_id", "n_words", F.col("marks").alias("hits"), "items")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents in which no benchmark item occurs; columns stay as they are.
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents in which no benchmark item occurs; rows are judged one by one and columns stay as they are."""
+    scratch = Scratch(docs.sparkSession, "decontaminate")
+    for searches, last in _blocks(benchmark, window, block_bytes):
+        def keep(batches, searches=searches):
+            for whole in batches:
+                for batch in slices(whole, "text"):
+                    words = [split_words(t) for t in batch.column("text").to_pylist()]
+                    clean = [not any(next(iter(s.find(w)), None) for s in searches.value) for w in words]
+                    yield batch.filter(pa.array(clean, pa.bool_()))
 
-    Documents without an id stay.  Rows with one doc_id count as one document.
-    """
-    hit = benchmark_hits(docs, benchmark, window).filter(F.size("hits") > 0).select(
-        F.col("doc_id").alias("__hit")).distinct()
-    return docs.join(hit, docs["doc_id"] == hit["__hit"], "left_anti")
+        docs = docs.mapInArrow(keep, docs.schema)
+        if not last:
+            docs = scratch.save(docs, "block")
+    return docs

@@ -183,6 +183,12 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, limit: float = 0.5) -> DataFrame:
-    """The documents with a score under ``limit``; columns stay as they are, and so do documents without an id."""
-    bad = toxicity_scores(docs, lexicon).filter(F.col("score") >= limit).select(F.col("doc_id").alias("__bad")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["__bad"], "left_anti")
+    """The documents with a score under ``limit``; rows are judged one by one and columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def keep(batches):
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                yield batch.filter(pa.array(shared.value.scores(batch.column("text").to_pylist()) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
