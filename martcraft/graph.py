@@ -77,6 +77,10 @@ class TableGraph:
     def customer_segments(self) -> DataFrame:
         return marts.customer_segments(self.clean_customers, self.clean_sales)
 
+    @cached_property
+    def sales_with_products(self) -> DataFrame:
+        return marts.sales_with_products(self.clean_sales, self.clean_products)
+
     @cached_property
     def sales_detail(self) -> DataFrame:
         return marts.sales_detail(self.clean_sales, self.clean_products, self.segmented_customers)

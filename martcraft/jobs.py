@@ -98,42 +98,42 @@ def price_position(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- commercial reports -------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_kpis(_graph(spark, source_dir).sales_detail)
+    return reports.sales_kpis(_graph(spark, source_dir).clean_sales)
 
 
 def filtered_sales_kpis(spark: SparkSession, source_dir: str,
                         filters: dict | None = None) -> DataFrame:
-    detail = _graph(spark, source_dir).sales_detail
+    detail = _graph(spark, source_dir).clean_sales
     return reports.sales_kpis(reports.apply_filters(detail, filters or COMMERCIAL_FILTERS))
 
 
 def revenue_by_day_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_day_channel(_graph(spark, source_dir).sales_detail)
+    return reports.revenue_by_day_channel(_graph(spark, source_dir).clean_sales)
 
 
 def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_channel(_graph(spark, source_dir).sales_detail)
+    return reports.revenue_by_channel(_graph(spark, source_dir).clean_sales)
 
 
 def avg_revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.avg_revenue_by_weekday(_graph(spark, source_dir).sales_detail)
+    return reports.avg_revenue_by_weekday(_graph(spark, source_dir).clean_sales)
 
 
 def revenue_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_hour(_graph(spark, source_dir).sales_detail)
+    return reports.revenue_by_hour(_graph(spark, source_dir).clean_sales)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_category(_graph(spark, source_dir).sales_detail)
+    return reports.revenue_by_category(_graph(spark, source_dir).sales_with_products)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products(_graph(spark, source_dir).sales_detail)
+    return reports.top_products(_graph(spark, source_dir).sales_with_products)
 
 
 def facet_counts(spark: SparkSession, source_dir: str, field: str = FACET_FIELD,
                  filters: dict | None = None) -> DataFrame:
-    detail = _graph(spark, source_dir).sales_detail
+    detail = _graph(spark, source_dir).sales_with_products
     return reports.facet_counts(detail, field, filters or COMMERCIAL_FILTERS)
 
 
@@ -147,11 +147,11 @@ def sales_by_region_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_brand(_graph(spark, source_dir).sales_detail)
+    return reports.sales_by_brand(_graph(spark, source_dir).sales_with_products)
 
 
 def ticket_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ticket_by_channel(_graph(spark, source_dir).sales_detail)
+    return reports.ticket_by_channel(_graph(spark, source_dir).clean_sales)
 
 
 def sales_breakdown(spark: SparkSession, source_dir: str,

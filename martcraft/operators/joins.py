@@ -2,9 +2,9 @@
 
 A sort-merge join sends every row of a key to one task, so a key holding a
 third of the fact table becomes one huge task.  :func:`skew_safe_left_join`
-finds the hot keys first (keys holding at least ``min_share`` of the rows and
-more than ``rows_per_split`` rows; at most ``1 / min_share`` of them, so the
-list is small enough to broadcast), spreads each hot key's fact rows over
+finds the hot keys first (keys with more than ``rows_per_split`` rows, more
+than one task should take, whatever their share of the table), spreads each
+hot key's fact rows, those without a key too, over
 ``ceil(rows / rows_per_split)`` salts, and repeats its single dimension row
 once per salt.  Cold keys join as usual.  The result is the plain left join.
 
@@ -20,25 +20,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys smaller than this share of the fact rows are never treated as hot.
-HOT_MIN_SHARE = 0.001
 # Target number of fact rows per salt of a hot key.
 ROWS_PER_SPLIT = 2_000_000
 
 
-def hot_keys(fact: DataFrame, key: str, min_share: float = HOT_MIN_SHARE,
-             rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def hot_keys(fact: DataFrame, key: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """``key, _salts``: the hot keys of ``fact`` and how many salts each needs.
 
-    At most ``1 / min_share`` rows.  The per-key counts aggregate partially,
-    so computing them does not itself suffer from the skew.
+    At most one row for every ``rows_per_split`` fact rows.  The per-key counts
+    aggregate partially, so computing them does not itself suffer from the skew.
     """
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot = counts.filter((F.col("_n") >= total * F.lit(min_share))
-                        & (F.col("_n") > F.lit(rows_per_split)))
+    hot = counts.filter(F.col("_n") > F.lit(rows_per_split))
     salts = F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int")
-    return hot.filter(F.col(key).isNotNull()).select(key, salts.alias("_salts"))
+    return hot.select(key, salts.alias("_salts"))
 
 
 def adaptive_skew_join_enabled(df: DataFrame) -> bool:
@@ -49,7 +44,6 @@ def adaptive_skew_join_enabled(df: DataFrame) -> bool:
 
 
 def skew_safe_left_join(fact: DataFrame, dim: DataFrame, key: str, salt_by: str,
-                        min_share: float = HOT_MIN_SHARE,
                         rows_per_split: int = ROWS_PER_SPLIT,
                         strategy: str = "auto") -> DataFrame:
     """``fact LEFT JOIN dim USING (key)`` for a dimension unique on ``key``.
@@ -63,14 +57,15 @@ def skew_safe_left_join(fact: DataFrame, dim: DataFrame, key: str, salt_by: str,
         strategy = "adaptive" if adaptive_skew_join_enabled(fact) else "salt"
     if strategy == "adaptive":
         return fact.join(dim, key, "left")
-    hot = F.broadcast(hot_keys(fact, key, min_share, rows_per_split))
-    tagged = fact.join(hot, key, "left")
+    # Spark broadcasts the short list of hot keys if its size allows.
+    hot = hot_keys(fact, key, rows_per_split).withColumnRenamed(key, "_hot")
+    tagged = fact.join(hot, fact[key].eqNullSafe(hot["_hot"]), "left").drop("_hot")
     fact_salt = F.when(F.col("_salts").isNotNull(),
                        F.pmod(F.xxhash64(F.col(salt_by)), F.col("_salts"))).otherwise(F.lit(0))
     salted_fact = tagged.withColumn("_salt", fact_salt.cast("long")).drop("_salts")
     dim_salts = F.when(F.col("_salts").isNotNull(),
                        F.sequence(F.lit(0).cast("long"), (F.col("_salts") - 1).cast("long"))) \
         .otherwise(F.array(F.lit(0).cast("long")))
-    salted_dim = (dim.join(hot, key, "left")
+    salted_dim = (dim.join(hot, dim[key] == hot["_hot"], "left").drop("_hot")
                   .withColumn("_salt", F.explode(dim_salts)).drop("_salts"))
     return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")

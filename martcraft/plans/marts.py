@@ -72,6 +72,11 @@ def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
                        "revenue_rank")
 
 
+def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every cleaned sale with its product's attributes, for reports that need no customer."""
+    return with_product_attributes(sales, products, "sale_id")
+
+
 def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
     """Every cleaned sale with its product, customer and segment.
 
@@ -85,7 +90,7 @@ def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) ->
     customer_dim = segments.select(
         "customer_id", F.col("customer_name").alias("_cname"), F.col("state").alias("_state"),
         F.col("region").alias("_region"), F.col("segment").alias("_segment"))
-    with_product = with_product_attributes(sales, products, "sale_id")
+    with_product = sales_with_products(sales, products)
     joined = skew_safe_left_join(with_product, customer_dim, "customer_id", "sale_id")
     return joined.select(
         "sale_id", "sold_at", "sale_date", "weekday", "weekday_num", "hour", "channel",

@@ -102,6 +102,9 @@ class TableStore:
     def _point_table(self, name: str, path: str, df: DataFrame,
                      contract: TableContract | None) -> None:
         table = self.qualified(name)
+        if self.exists(name) and self.read(name).schema.jsonValue() != df.schema.jsonValue():
+            # Columns, types or column comments changed: define the table anew; its files stay.
+            self.spark.sql(f"DROP TABLE {table}")
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {table}")

@@ -29,6 +29,16 @@ def test_store_keeps_previous_table_when_a_write_fails(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "wh" / "t_keep" / "x").iterdir()) == ["run1", "run2"]
 
 
+def test_store_takes_over_new_columns_and_comments(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    TableStore(spark, root, "t_new", "run1").replace("x", spark.range(3))
+    wider = spark.range(4).withColumn("name", F.lit("n")).withMetadata("name", {"comment": "a name"})
+    TableStore(spark, root, "t_new", "run2").replace("x", wider)
+    table = spark.table("t_new.x")
+    assert table.columns == ["id", "name"] and table.filter("name = 'n'").count() == 4
+    assert table.schema["name"].metadata["comment"] == "a name"
+
+
 def test_ingest_copies_sources_unchanged(spark, sf0001, tmp_path):
     counts = {r["table_name"]: r["rows"] for r in
               jobs.ingest_sources(spark, sf0001, str(tmp_path / "wh")).collect()}

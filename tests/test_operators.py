@@ -115,9 +115,9 @@ def test_skew_safe_left_join_equals_plain_join(spark):
     fact = spark.createDataFrame(facts, "fid string, key string, v int").repartition(6)
     dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(17)],
                                 "key string, label string")
-    hot = {r["key"]: r["_salts"] for r in hot_keys(fact, "key", 0.05, 200).collect()}
+    hot = {r["key"]: r["_salts"] for r in hot_keys(fact, "key", 200).collect()}
     assert hot == {"hot": 5}
-    got = skew_safe_left_join(fact, dim, "key", "fid", 0.05, 200, strategy="salt")
+    got = skew_safe_left_join(fact, dim, "key", "fid", 200, strategy="salt")
     want = fact.join(dim, "key", "left")
     assert got.count() == len(facts)
     assert got.exceptAll(want.select(*got.columns)).count() == 0
