@@ -4,73 +4,104 @@ from __future__ import annotations
 
 import itertools
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 300_000
+CACHED_PARTS = 500_000
 
-# A space between two non-space characters; words are cut only there.
+# A space between two non-space characters; texts are cut only there.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-# A space that touches other white space or an end of the text.
-_LOOSE_SPACE = re.compile(r"\s\s|^\s|\s$")
+# Pieces that may be cut further: Latin letters, digits and ASCII signs, with single line breaks inside.
+# Apostrophes (contractions) and "<" (control tokens such as <|endoftext|>) are left to the library.
+_SIMPLE = re.compile(r" ?[!-&(-;=-~À-ÖØ-öø-ÿ]+(?:\n[!-&(-;=-~À-ÖØ-öø-ÿ]+)*")
+_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = re.compile(r" ?[a-z]+")
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer file, equal to encoding each whole text at once.
 
     Both kinds of public tokenizer used here begin a new token at a single
-    space between two words, whatever stands before it.  So a text is cut
-    before such spaces, each distinct piece is encoded once, and the ids are
-    joined.  Pieces seen lately stay in a cache of at most ``CACHED_WORDS``.
-    Spaces beside other white space are never cut at: there the split pattern
-    looks further.
+    space between two words, whatever stands before it, and wherever a run of
+    letters begins or ends.  So a text is cut before such spaces, distinct
+    pieces are cut into words and signs, each distinct part is encoded once, and
+    the ids are joined.  Parts seen lately stay in a cache of about
+    ``CACHED_PARTS``.  Spaces beside other white space are never cut at: there
+    the split pattern looks further.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.cache: dict[str, list[int]] = {}
+        # What the model sees of a space before a word.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        self.cache: dict[str, bytes] = {}  # ids as unsigned 32-bit integers
 
-    def _ids(self, pieces: list[str]) -> list[list[int]]:
-        new = [p for p in pieces if p not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
+    def _learn(self, parts: set[str]) -> None:
+        """Encode new parts; lower-case words need no normalizing or splitting and go straight to the model."""
+        rest = []
+        for part in parts:
+            if _PLAIN_WORD.fullmatch(part):
+                self.cache[part] = array("I", [t.id for t in self.model.tokenize(part.replace(" ", self.space))]).tobytes()
+            else:
+                rest.append(part)
+        for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.cache[part] = array("I", encoded.ids).tobytes()
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        cut = [_PARTS.findall(p) if _SIMPLE.fullmatch(p) else [p] for p in pieces]
+        if len(self.cache) > CACHED_PARTS:
             self.cache.clear()
-            new = pieces
-        if new:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.cache.update((p, e.ids) for p, e in zip(new, encoded))
-        return [self.cache[p] for p in pieces]
+        self._learn(set(itertools.chain.from_iterable(cut)) - self.cache.keys())
+        known = self.cache
+        return [known[c[0]] if len(c) == 1 else b"".join([known[part] for part in c]) for c in cut]
+
+    @staticmethod
+    def _pieces(rows: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Distinct pieces, the piece at each place of the joined texts, and where each text begins there."""
+        def cut(marked):
+            lists = pc.split_pattern(pa.array(marked, pa.large_string()), "\0")
+            words = lists.flatten().dictionary_encode()
+            return words.dictionary.to_pylist(), words.indices.to_numpy(), lists.offsets.to_numpy()
+
+        with_mark = [i for i, t in enumerate(rows) if "\0" in t]
+        if with_mark:  # the mark itself stands in a text: cut in Python
+            lists = [[t] if "\0" in t else _BETWEEN_WORDS.split(t) for t in rows]
+            codes: dict[str, int] = {}
+            index = [codes.setdefault(w, len(codes)) for w in itertools.chain.from_iterable(lists)]
+            return list(codes), np.array(index, np.int64), np.cumsum([0, *map(len, lists)])
+        marked = [t.replace(" ", "\0 ") for t in rows]
+        distinct, index, starts = cut(marked)
+        # White space at the end of a piece, or after its space, shows a text that was cut beside other white space.
+        loose = np.array([w[-1:].isspace() or w[1:2].isspace() and w[0] == " " for w in distinct], bool)
+        if loose.any():
+            seen = np.concatenate([[0], np.cumsum(loose[index])])[starts]
+            for i in np.flatnonzero(np.diff(seen)):
+                marked[i] = "\0".join(_BETWEEN_WORDS.split(rows[i]))
+            distinct, index, starts = cut(marked)
+        return distinct, index, starts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as one uint32 array, and the offset of each text's first id.
 
         A null text is encoded as an empty one.
         """
-        rows = [t or "" for t in texts.to_pylist()]
-        loose = [i for i, t in enumerate(rows) if _LOOSE_SPACE.search(t)]
-        marked = pc.replace_substring(pa.array(rows, pa.large_string()), " ", "\0 ")
-        if loose or any("\0" in t for t in rows):
-            cut = ["\0".join(_BETWEEN_WORDS.split(t)) if "\0" not in t else None for t in rows]
-            lists = pa.array([[t] if c is None else c.split("\0") for t, c in zip(rows, cut)],
-                             pa.large_list(pa.large_string()))
-        else:
-            lists = pc.split_pattern(marked, "\0")
-        words = lists.flatten().dictionary_encode()
-        ids = self._ids(words.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        known = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        distinct, index, texts_at = self._pieces([t or "" for t in texts.to_pylist()])
+        ids = self._ids(distinct)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        known = np.frombuffer(b"".join(ids), np.uint32)
         starts = np.concatenate([[0], np.cumsum(lengths)])
-        index = words.indices.to_numpy(zero_copy_only=False)
         each = lengths[index]
         ends = np.concatenate([[0], np.cumsum(each)])
         place = np.arange(ends[-1]) + np.repeat(starts[index] - ends[:-1], each)
-        per_text = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        return known[place], ends[np.concatenate([[0], np.cumsum(per_text)]).astype(int)]
+        return known[place], ends[texts_at]
 
 
 @lru_cache(maxsize=2)
