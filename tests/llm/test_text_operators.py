@@ -57,6 +57,24 @@ def test_word_tokenizer_equals_whole_texts(spark, odd_dir, name):
             assert ids[a:b].tolist() == tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_tokenizer_cuts_only_where_tokens_begin(name):
+    import random
+
+    import pyarrow as pa
+
+    # Made-up fragments whose borders decide where a token begins.
+    bits = [" ", "  ", "\n", "\n\n", "\t", "a", "Word", "it's", "'S", "12", "é", "É", "ß", "×", "\u0301", "\u2003", "<|endoftext|>",
+            "|>", ".", ",", "$$$", "(", "日本", "Σ", "\r", "x1y", "İ", "²", "_", "-", "😀"]
+    pick = random.Random(5)
+    texts = ["".join(pick.choices(bits, k=pick.randint(0, 25))) for _ in range(3000)]
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    for part in (texts, [*texts[:200], "a\0 b c"]):
+        ids, offsets = tokenizer.encode(pa.array(part, pa.string()))
+        for text, a, b in zip(part, offsets[:-1], offsets[1:]):
+            assert ids[a:b].tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_returns_every_token_once(spark, odd_dir):
     from tokenizers import Tokenizer
 
