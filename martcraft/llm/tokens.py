@@ -19,7 +19,10 @@ _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 # Apostrophes (contractions) and "<" (control tokens such as <|endoftext|>) are left to the library.
 _SIMPLE = re.compile(r" ?[!-&(-;=-~À-ÖØ-öø-ÿ]+(?:\n[!-&(-;=-~À-ÖØ-öø-ÿ]+)*")
 _PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[^A-Za-zÀ-ÖØ-öø-ÿ]+")
-_PLAIN_WORD = re.compile(r" ?[a-z]+")
+# White space after a leading space, or at the end (what str.isspace finds, in Arrow's pattern syntax).
+_LOOSE = r"^ [\t-\r\x1c-\x1f\x{85}\pZ]|[\t-\r\x1c-\x1f\x{85}\pZ]\z"
+_LETTERS = "".join(c for c in map(chr, range(256)) if re.fullmatch("[A-Za-zÀ-ÖØ-öø-ÿ]", c))
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 class WordTokenizer:
@@ -40,28 +43,37 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        # What the model sees of a space before a word.
-        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        # What the model sees of a space before a word, and of each letter in one.
+        self.seen = {ord(" "): self._normal(" a")[:-1]} | {ord(c): self._normal("a" + c)[1:] for c in _LETTERS}
         self.cache: dict[str, bytes] = {}  # ids as unsigned 32-bit integers
 
+    def _normal(self, word: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        word = normalizer.normalize_str(word) if normalizer else word
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
+
     def _learn(self, parts: set[str]) -> None:
-        """Encode new parts; lower-case words need no normalizing or splitting and go straight to the model."""
+        """Encode new parts; words are normalized letter by letter and go straight to the model."""
         rest = []
         for part in parts:
-            if _PLAIN_WORD.fullmatch(part):
-                self.cache[part] = array("I", [t.id for t in self.model.tokenize(part.replace(" ", self.space))]).tobytes()
+            if _WORD.fullmatch(part):
+                self.cache[part] = array("I", [t.id for t in self.model.tokenize(part.translate(self.seen))]).tobytes()
             else:
                 rest.append(part)
         for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.cache[part] = array("I", encoded.ids).tobytes()
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        cut = [_PARTS.findall(p) if _SIMPLE.fullmatch(p) else [p] for p in pieces]
         if len(self.cache) > CACHED_PARTS:
             self.cache.clear()
-        self._learn(set(itertools.chain.from_iterable(cut)) - self.cache.keys())
         known = self.cache
-        return [known[c[0]] if len(c) == 1 else b"".join([known[part] for part in c]) for c in cut]
+        ids = list(map(known.get, pieces))
+        new = [i for i, found in enumerate(ids) if found is None]
+        cut = [_PARTS.findall(pieces[i]) if _SIMPLE.fullmatch(pieces[i]) else [pieces[i]] for i in new]
+        self._learn(set(itertools.chain.from_iterable(cut)) - known.keys())
+        for i, parts in zip(new, cut):
+            ids[i] = known[parts[0]] if len(parts) == 1 else b"".join([known[part] for part in parts])
+        return ids
 
     @staticmethod
     def _pieces(rows: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -69,7 +81,7 @@ class WordTokenizer:
         def cut(marked):
             lists = pc.split_pattern(pa.array(marked, pa.large_string()), "\0")
             words = lists.flatten().dictionary_encode()
-            return words.dictionary.to_pylist(), words.indices.to_numpy(), lists.offsets.to_numpy()
+            return words.dictionary, words.indices.to_numpy(), lists.offsets.to_numpy()
 
         with_mark = [i for i, t in enumerate(rows) if "\0" in t]
         if with_mark:  # the mark itself stands in a text: cut in Python
@@ -80,13 +92,13 @@ class WordTokenizer:
         marked = [t.replace(" ", "\0 ") for t in rows]
         distinct, index, starts = cut(marked)
         # White space at the end of a piece, or after its space, shows a text that was cut beside other white space.
-        loose = np.array([w[-1:].isspace() or w[1:2].isspace() and w[0] == " " for w in distinct], bool)
+        loose = pc.match_substring_regex(distinct, _LOOSE).to_numpy(zero_copy_only=False)
         if loose.any():
             seen = np.concatenate([[0], np.cumsum(loose[index])])[starts]
             for i in np.flatnonzero(np.diff(seen)):
                 marked[i] = "\0".join(_BETWEEN_WORDS.split(rows[i]))
             distinct, index, starts = cut(marked)
-        return distinct, index, starts
+        return distinct.to_pylist(), index, starts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as one uint32 array, and the offset of each text's first id.

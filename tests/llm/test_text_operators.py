@@ -68,6 +68,8 @@ def test_word_tokenizer_cuts_only_where_tokens_begin(name):
             "|>", ".", ",", "$$$", "(", "日本", "Σ", "\r", "x1y", "İ", "²", "_", "-", "😀"]
     pick = random.Random(5)
     texts = ["".join(pick.choices(bits, k=pick.randint(0, 25))) for _ in range(3000)]
+    letters = [c for c in map(chr, range(256)) if c.isalpha()]
+    texts += [" ".join("".join(pick.choices(letters, k=pick.randint(1, 8))) for _ in range(20)) for _ in range(500)]
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
     for part in (texts, [*texts[:200], "a\0 b c"]):
         ids, offsets = tokenizer.encode(pa.array(part, pa.string()))
