@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martcraft.graph import MART_TABLES, TableGraph
-from martcraft.plans import analytics, profiling, quality, refresh, reports
+from martcraft.graph import CLEANED_TABLES, MART_TABLES, TableGraph
+from martcraft.plans import analytics, insights, profiling, quality, refresh, releases, reports
 from martcraft.plans.contracts import TABLE_CONTRACTS, with_comments
 from martcraft.sources.object_store import read_from_object_store
 from martcraft.sources.schemas import RAW_SOURCES, SOURCE_SCHEMAS
@@ -26,6 +27,10 @@ from martcraft.streaming.segments import incremental_segments
 RAW_DATABASE = "retail_raw"
 DATABASE = "retail"
 
+# The raw source of each cleaned table.
+CLEANED_FROM = {"clean_products": "shop_products", "clean_customers": "shop_customers",
+                "clean_sales": "shop_sales", "clean_competitor_prices": "competitor_quotes"}
+
 # Example filter selections of the dashboards, used as job defaults.
 COMMERCIAL_FILTERS = {"sale_date": (dt.date(2025, 11, 1), dt.date(2025, 11, 30)),
                       "channel": "online"}
@@ -35,6 +40,8 @@ PRICING_FILTERS = {"category": {"Eletrônicos", "Informática", "Celulares"},
 BOARD_FILTERS = {"sale_date": (dt.date(2025, 12, 1), dt.date(2025, 12, 31)),
                  "region": {"Sudeste", "Sul"}, "segment": {"VIP", "TOP_TIER"}}
 FACET_FIELD = "category"
+# First day of the sales forecast, the day after the delivered sales end.
+FORECAST_START = dt.date(2026, 1, 1)
 # Default dimensions of the generic sales breakdown.
 BREAKDOWN_DIMENSIONS = ("segment", "channel")
 
@@ -176,10 +183,19 @@ def filtered_customer_segments(spark: SparkSession, source_dir: str,
 
 
 def customer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    shares = reports.customer_vip_share(_graph(spark, source_dir).customer_segments)
+    shares = reports.customer_vip_share(_graph(spark, source_dir).segmented_customers)
     return reports.customer_kpis(shares)
 
 
+def customer_facet_counts(spark: SparkSession, source_dir: str, filters: dict | None = None) -> DataFrame:
+    return reports.all_facet_counts(_graph(spark, source_dir).segmented_customers, filters or CUSTOMER_FILTERS)
+
+
+def segment_entry_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _graph(spark, source_dir)
+    return insights.segment_entry_dates(g.clean_customers, g.clean_sales)
+
+
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.segment_summary(_graph(spark, source_dir).segmented_customers)
 
@@ -220,6 +236,15 @@ def filtered_price_position(spark: SparkSession, source_dir: str,
     return reports.flag_pricing_rows(reports.apply_filters(position, filters or PRICING_FILTERS))
 
 
+def pricing_facet_counts(spark: SparkSession, source_dir: str, filters: dict | None = None) -> DataFrame:
+    return reports.all_facet_counts(_graph(spark, source_dir).price_position, filters or PRICING_FILTERS)
+
+
+def competitor_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _graph(spark, source_dir)
+    return insights.competitor_comparison(g.clean_competitor_prices, g.clean_products)
+
+
 # --- catalogue and product analyses -------------------------------------------------------
 
 def catalogue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,6 +278,14 @@ def quote_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.quote_history(g.raw("competitor_quotes"), g.clean_products)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.products_bought_together(_graph(spark, source_dir).clean_sales)
+
+
+def sales_forecast(spark: SparkSession, source_dir: str, start: dt.date = FORECAST_START) -> DataFrame:
+    return insights.sales_forecast(_graph(spark, source_dir).daily_sales, start)
+
+
 def price_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.price_by_channel(_graph(spark, source_dir).clean_sales)
 
@@ -267,8 +300,7 @@ def segment_cut_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _graph(spark, source_dir)
-    return analytics.monthly_cohorts(
-        p.clean_sales.join(p.clean_customers.select("customer_id"), "customer_id", "left_semi"))
+    return analytics.monthly_cohorts(p.clean_sales, p.clean_customers)
 
 
 def approx_hourly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,11 +345,18 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(spark, published_tables(p))
 
 
-def row_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def _unguarded(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The cleaned tables with the rows that break fail rules."""
     p = TableGraph(spark, source_dir, enforce_rules=False)
-    return quality.row_rule_report({name: p.table(name) for name in
-                                    ("clean_products", "clean_customers",
-                                     "clean_competitor_prices", "clean_sales")})
+    return {name: p.table(name) for name in CLEANED_TABLES}
+
+
+def row_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.row_rule_report(_unguarded(spark, source_dir))
+
+
+def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_alerts(_unguarded(spark, source_dir))
 
 
 # --- jobs that write tables ---------------------------------------------------------------
@@ -354,6 +393,49 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
     return refresh.results_frame(spark, results)
 
 
+def publish_cleaned_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild and replace the four cleaned tables; rows of each source and of each table as read back."""
+    g, store, written = _graph(spark, source_dir), _store(spark, DATABASE, root), {}
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        store.replace(name, df, TABLE_CONTRACTS[name])
+        written[name] = store.read(name)
+        return written[name]
+
+    refresh.publish_cleaned({name: g.raw(name) for name in SOURCE_SCHEMAS}, publish)
+    counts = [(name, g.raw(CLEANED_FROM[name]).count(), table.count()) for name, table in written.items()]
+    return spark.createDataFrame(counts, "table_name string, source_rows long, rows long")
+
+
+def _replaced(spark: SparkSession, name: str, df: DataFrame, root: str | None) -> DataFrame:
+    """Replace a table and read it back."""
+    store = _store(spark, DATABASE, root)
+    store.replace(name, df, TABLE_CONTRACTS[name])
+    return store.read(name)
+
+
+def sales_metric_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the cube of sales measures that all dashboards share."""
+    g = _graph(spark, source_dir)
+    cube = insights.sales_metric_cube(g.clean_sales, g.clean_products, g.clean_customers)
+    return _replaced(spark, "sales_metric_cube", cube, root)
+
+
+def repair_sale_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the sales with mistyped customer ids put right; returns every id that no customer has."""
+    g = TableGraph(spark, source_dir, materialize=True)
+    unknown = releases.unknown_buyers(g.clean_sales, g.clean_customers).checkpoint(eager=True)
+    _replaced(spark, "repaired_sales", releases.repaired_sales(g.clean_sales, unknown), root)
+    return unknown
+
+
+def anonymised_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the sales without personal data; the secret behind the buyer keys is new in each run and not kept."""
+    g = TableGraph(spark, source_dir, materialize=True)
+    public = releases.anonymised_sales(g.sales_with_products, g.clean_customers, secrets.token_hex(32))
+    return _replaced(spark, "anonymised_sales", public, root)
+
+
 def publish_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and publish the eight marts with comments and clustering; rows per table."""
     results = refresh.publish_marts(spark, TableGraph(spark, source_dir, materialize=True),

@@ -75,6 +75,14 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
         F.col("_rows").cast("long").alias("rows_checked"))
 
 
+def broken_rules(df: DataFrame, rules: Sequence[Rule], table: str, *ids: Column) -> DataFrame:
+    """One row per row of ``df`` and rule that it breaks: ``table_name, rule, severity`` and ``ids``."""
+    broken = F.array_compact(F.array(*[
+        F.when(r.broken(), F.struct(F.lit(r.name).alias("rule"), F.lit(r.severity).alias("severity")))
+        for r in rules]))
+    return df.select(F.lit(table).alias("table_name"), F.inline(broken), *ids)
+
+
 def raise_on_failures(df: DataFrame, rules: Sequence[Rule], table: str) -> None:
     """Eager check: count fail-rule violations and raise :class:`RuleViolation` if any."""
     fail = [r for r in rules if r.severity == FAIL]

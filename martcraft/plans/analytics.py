@@ -140,8 +140,8 @@ def approx_hourly_unique_customers(sales: DataFrame, lg_config_k: int = HLL_LG_C
                       F.hll_sketch_estimate("_sketch").cast("long").alias("approx_unique_customers"))
 
 
-def monthly_cohorts(sales: DataFrame) -> DataFrame:
-    """Customers grouped by the month of their first purchase, followed month by month.
+def monthly_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Registered customers grouped by the month of their first purchase, followed month by month.
 
     One row per (cohort_month, activity_month): the cohort's customers who
     bought that month, their sales and revenue, and months_since_first.
@@ -151,7 +151,8 @@ def monthly_cohorts(sales: DataFrame) -> DataFrame:
     """
     month = F.trunc("sale_date", "month")
     per_month = sales.groupBy("customer_id", month.alias("activity_month")).agg(
-        _n().alias("_sales"), F.sum("revenue").alias("_revenue"))
+        _n().alias("_sales"), F.sum("revenue").alias("_revenue")).join(
+        customers.select("customer_id"), "customer_id", "left_semi")
     first = per_month.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
     tagged = per_month.join(first, "customer_id")
     out = tagged.groupBy("cohort_month", "activity_month").agg(

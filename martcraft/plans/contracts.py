@@ -67,6 +67,10 @@ COLUMN_COMMENTS = {
     "pct_vs_min": "Percent gap of our price to the lowest quote",
     "price_class": "ABOVE_ALL, BELOW_ALL, ABOVE_AVG, BELOW_AVG or AT_AVG",
     "has_suspect_quote": "True when any quote of the product is suspect",
+    "level": "Dimensions this row is grouped by; total for none",
+    "month": "First day of the sale date's month",
+    "buyer_key": "Stands in for the buyer; equal for all sales of one buyer",
+    "delivered_customer_id": "Customer id as delivered with the sale",
 }
 
 
@@ -96,6 +100,10 @@ TABLE_CONTRACTS = {
     "product_ranking": TableContract("Every sold product ranked by revenue"),
     "hourly_sales": TableContract("Sales per day, hour and channel"),
     "price_position": TableContract("Our price against competitor quotes per product"),
+    "sales_metric_cube": TableContract("Sales measures at every level of month, channel, region and category",
+                                       ("level",)),
+    "repaired_sales": TableContract("Cleaned sales with mistyped customer ids put right", ("sale_date",)),
+    "anonymised_sales": TableContract("Sales without personal data", ("sale_date",)),
 }
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcraft.functions.classify import SEGMENT_CUTS, SEGMENT_ORDER
-from martcraft.operators.rules import rule_report
+from martcraft.operators.rules import broken_rules, rule_report
 from martcraft.plans.cleaning import TABLE_RULES
 from martcraft.plans.contracts import uncommented_columns
 
@@ -47,6 +48,14 @@ KEY_CHECKS = (
     ("key_price_position", "price_position"),
 )
 
+# Name of each cleaned table in the rule reports, and the column that identifies its records.
+REPORTED_TABLES = {
+    "clean_products": ("products", "product_id"),
+    "clean_customers": ("customers", "customer_id"),
+    "clean_competitor_prices": ("competitor_prices", "product_id"),
+    "clean_sales": ("sales", "sale_id"),
+}
+
 MARTS_WITH_REVENUE = (
     ("segment_revenue", "customer_segments"),
     ("hourly_revenue", "hourly_sales"),
@@ -161,10 +170,20 @@ def row_rule_report(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     ``cleaned`` maps each cleaned-table name to its rows computed without the
     fail-rule guard.
     """
-    short = {"clean_products": "products", "clean_customers": "customers",
-             "clean_competitor_prices": "competitor_prices", "clean_sales": "sales"}
-    reports = [rule_report(cleaned[t], TABLE_RULES[t], short[t]) for t in short]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, [rule_report(cleaned[t], TABLE_RULES[t], name)
+                                          for t, (name, _) in REPORTED_TABLES.items()])
+
+
+def quality_alerts(cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    """Every record of the cleaned tables with each rule it breaks, for its owner to mend.
+
+    Takes the same tables as :func:`row_rule_report` and lists the records
+    counted there.  ``competitor`` completes the key of a quote.
+    """
+    def alerts(table: str, name: str, record: str) -> DataFrame:
+        df = cleaned[table]
+        competitor = F.col("competitor") if "competitor" in df.columns else F.lit(None).cast("string")
+        return broken_rules(df, TABLE_RULES[table], name, F.col(record).alias("record_id"),
+                            competitor.alias("competitor"))
+
+    return reduce(DataFrame.unionByName, [alerts(t, *names) for t, names in REPORTED_TABLES.items()])

@@ -9,7 +9,7 @@ and gives identical tables.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +52,21 @@ def publish_marts(spark: SparkSession, graph: TableGraph, store: TableStore) ->
                          "product_ranking", "hourly_sales", "price_position", "sales_detail")]
 
 
+def publish_cleaned(raw: Mapping[str, DataFrame], publish: Callable[[str, DataFrame], DataFrame]
+                    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Write the cleaned products, customers, sales and quotes in the order in which they need each other.
+
+    ``publish`` writes a table and returns it as read back.
+    """
+    products = publish("clean_products", cleaning.clean_products(raw["shop_products"]))
+    customers = publish("clean_customers",
+                        cleaning.clean_customers(raw["shop_customers"], raw["br_states"]))
+    sales = publish("clean_sales", cleaning.clean_sales(raw["shop_sales"], products))
+    quotes = publish("clean_competitor_prices",
+                     cleaning.clean_competitor_prices(raw["competitor_quotes"], products))
+    return products, customers, sales, quotes
+
+
 def refresh_all(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableStore,
                 raise_on_failed_checks: bool = True) -> tuple[list[WriteResult], list]:
     """Rebuild the 4 cleaned tables and 8 marts in dependency order, then run the checks.
@@ -69,12 +84,7 @@ def refresh_all(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableS
         written[name] = store.read(name)
         return written[name]
 
-    products = publish("clean_products", cleaning.clean_products(raw["shop_products"]))
-    customers = publish("clean_customers",
-                        cleaning.clean_customers(raw["shop_customers"], raw["br_states"]))
-    sales = publish("clean_sales", cleaning.clean_sales(raw["shop_sales"], products))
-    quotes = publish("clean_competitor_prices",
-                     cleaning.clean_competitor_prices(raw["competitor_quotes"], products))
+    products, customers, sales, quotes = publish_cleaned(raw, publish)
     segments = publish("customer_segments", marts.customer_segments(customers, sales))
     publish("daily_sales", marts.daily_sales(sales))
     publish("product_sales", marts.product_sales(products, sales))

@@ -77,6 +77,16 @@ def facet_counts(df: DataFrame, field: str, filters: Mapping[str, object]) -> Da
             .groupBy(field).agg(F.count_if(passing).cast("long").alias("rows")))
 
 
+def all_facet_counts(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
+    """:func:`facet_counts` of every filter field in one pass, as ``field, value, rows``."""
+    facets = F.array(*[
+        F.struct(F.lit(field).alias("field"), F.col(field).alias("value"),
+                 filter_predicate({k: v for k, v in filters.items() if k != field}).alias("passes"))
+        for field in filters])
+    return (df.select(F.inline(facets)).filter(F.col("value").isNotNull())
+            .groupBy("field", "value").agg(F.count_if("passes").cast("long").alias("rows")))
+
+
 # --- commercial reports over sales_detail -------------------------------------------------
 
 def sales_kpis(detail: DataFrame) -> DataFrame:
