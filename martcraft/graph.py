@@ -9,6 +9,7 @@ checkpoint their sorted input.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ class TableGraph:
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
                  raw: dict[str, DataFrame] | None = None, enforce_rules: bool = True,
-                 materialize: bool = False):
-        """``materialize`` checkpoints each cleaned table once (to the session's
-        checkpoint folder) so jobs that build several marts do not recompute
-        the cleaning for each of them."""
+                 materialize: Collection[str] = ()):
+        """``materialize`` names cleaned tables (or segmented_customers) to checkpoint
+        once, in the session's checkpoint folder.  A table that several marts
+        need is then not recomputed for each, and a saved dimension lets Spark
+        split the hot keys of the facts joined to it."""
         use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
@@ -34,8 +36,8 @@ class TableGraph:
         self.enforce_rules = enforce_rules
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.materialize:
             return df
         checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
@@ -51,27 +53,27 @@ class TableGraph:
     # cleaned tables
     @cached_property
     def clean_products(self) -> DataFrame:
-        return self._keep(cleaning.clean_products(self.raw("shop_products"), self.enforce_rules))
+        return self._keep("clean_products", cleaning.clean_products(self.raw("shop_products"), self.enforce_rules))
 
     @cached_property
     def clean_customers(self) -> DataFrame:
-        return self._keep(cleaning.clean_customers(self.raw("shop_customers"),
-                                                   self.raw("br_states"), self.enforce_rules))
+        return self._keep("clean_customers", cleaning.clean_customers(
+            self.raw("shop_customers"), self.raw("br_states"), self.enforce_rules))
 
     @cached_property
     def clean_competitor_prices(self) -> DataFrame:
-        return self._keep(cleaning.clean_competitor_prices(
+        return self._keep("clean_competitor_prices", cleaning.clean_competitor_prices(
             self.raw("competitor_quotes"), self.clean_products, self.enforce_rules))
 
     @cached_property
     def clean_sales(self) -> DataFrame:
-        return self._keep(cleaning.clean_sales(self.raw("shop_sales"), self.clean_products,
-                                               self.enforce_rules))
+        return self._keep("clean_sales", cleaning.clean_sales(
+            self.raw("shop_sales"), self.clean_products, self.enforce_rules))
 
     # marts
     @cached_property
     def segmented_customers(self) -> DataFrame:
-        return marts.segment_customers(self.clean_customers, self.clean_sales)
+        return self._keep("segmented_customers", marts.segment_customers(self.clean_customers, self.clean_sales))
 
     @cached_property
     def customer_segments(self) -> DataFrame:

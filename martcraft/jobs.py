@@ -47,59 +47,76 @@ BREAKDOWN_DIMENSIONS = ("segment", "channel")
 
 
 def _graph(spark: SparkSession, source_dir: str) -> TableGraph:
-    return TableGraph(spark, source_dir)
+    """Tables of one source folder; the products are saved, as every sale is joined to them."""
+    return TableGraph(spark, source_dir, materialize=["clean_products"])
 
 
-# --- cleaned tables -----------------------------------------------------------------------
+def _detail_graph(spark: SparkSession, source_dir: str) -> TableGraph:
+    """Tables for jobs on sales_detail, which joins every sale to its customer's segment as well."""
+    return TableGraph(spark, source_dir, materialize=["clean_products", "clean_sales", "segmented_customers"])
 
-def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).clean_products
 
+def _store(spark: SparkSession, database: str, root: str | None) -> TableStore:
+    return TableStore(spark, root or spark.conf.get("spark.sql.warehouse.dir"), database)
+
+
+def _replaced(spark: SparkSession, name: str, df: DataFrame, root: str | None) -> DataFrame:
+    """Replace a table and read it back."""
+    store = _store(spark, DATABASE, root)
+    store.replace(name, df, TABLE_CONTRACTS[name])
+    return store.read(name)
+
+
+# --- cleaned tables and marts: each job replaces its table and returns it ------------------
+
+def clean_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "clean_products", _graph(spark, source_dir).clean_products, root)
 
-def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).clean_customers
 
+def clean_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "clean_customers", _graph(spark, source_dir).clean_customers, root)
 
-def clean_competitor_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).clean_competitor_prices
 
+def clean_competitor_prices(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "clean_competitor_prices", _graph(spark, source_dir).clean_competitor_prices, root)
 
-def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).clean_sales
+
+def clean_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "clean_sales", _graph(spark, source_dir).clean_sales, root)
 
 
 # --- marts --------------------------------------------------------------------------------
 
-def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).customer_segments
+def customer_segments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "customer_segments", _graph(spark, source_dir).customer_segments, root)
 
 
-def sales_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).sales_detail
+def sales_detail(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "sales_detail", _detail_graph(spark, source_dir).sales_detail, root)
 
 
-def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).daily_sales
+def daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "daily_sales", _graph(spark, source_dir).daily_sales, root)
 
 
-def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).product_sales
+def product_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "product_sales", _graph(spark, source_dir).product_sales, root)
 
 
-def customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).customer_sales
+def customer_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "customer_sales", _graph(spark, source_dir).customer_sales, root)
 
 
-def product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).product_ranking
+def product_ranking(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "product_ranking", _graph(spark, source_dir).product_ranking, root)
 
 
-def hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).hourly_sales
+def hourly_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "hourly_sales", _graph(spark, source_dir).hourly_sales, root)
 
 
-def price_position(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _graph(spark, source_dir).price_position
+def price_position(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _replaced(spark, "price_position", _graph(spark, source_dir).price_position, root)
 
 
 # --- commercial reports -------------------------------------------------------------------
@@ -145,12 +162,12 @@ def facet_counts(spark: SparkSession, source_dir: str, field: str = FACET_FIELD,
 
 
 def executive_kpis(spark: SparkSession, source_dir: str, filters: dict | None = None) -> DataFrame:
-    return reports.executive_kpis(_graph(spark, source_dir).sales_detail,
+    return reports.executive_kpis(_detail_graph(spark, source_dir).sales_detail,
                                   filters or BOARD_FILTERS)
 
 
 def sales_by_region_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_region_category(_graph(spark, source_dir).sales_detail)
+    return reports.sales_by_region_category(_detail_graph(spark, source_dir).sales_detail)
 
 
 def sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,11 +180,11 @@ def ticket_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_breakdown(spark: SparkSession, source_dir: str,
                     by: tuple[str, ...] = BREAKDOWN_DIMENSIONS) -> DataFrame:
-    return reports.sales_breakdown(_graph(spark, source_dir).sales_detail, by)
+    return reports.sales_breakdown(_detail_graph(spark, source_dir).sales_detail, by)
 
 
 def vip_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.vip_channel_mix(_graph(spark, source_dir).sales_detail)
+    return reports.vip_channel_mix(_detail_graph(spark, source_dir).sales_detail)
 
 
 # --- customer reports ---------------------------------------------------------------------
@@ -341,7 +358,7 @@ def published_tables(p: TableGraph) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = TableGraph(spark, source_dir, materialize=True)
+    p = TableGraph(spark, source_dir, materialize=(*CLEANED_TABLES, "segmented_customers"))
     return quality.quality_report(spark, published_tables(p))
 
 
@@ -361,10 +378,6 @@ def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- jobs that write tables ---------------------------------------------------------------
 
-def _store(spark: SparkSession, database: str, root: str | None) -> TableStore:
-    return TableStore(spark, root or spark.conf.get("spark.sql.warehouse.dir"), database)
-
-
 def ingest_sources(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Copy the four raw sources into raw-layer tables; one row per table with its row count."""
     store = _store(spark, RAW_DATABASE, root)
@@ -407,13 +420,6 @@ def publish_cleaned_tables(spark: SparkSession, source_dir: str, root: str | Non
     return spark.createDataFrame(counts, "table_name string, source_rows long, rows long")
 
 
-def _replaced(spark: SparkSession, name: str, df: DataFrame, root: str | None) -> DataFrame:
-    """Replace a table and read it back."""
-    store = _store(spark, DATABASE, root)
-    store.replace(name, df, TABLE_CONTRACTS[name])
-    return store.read(name)
-
-
 def sales_metric_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the cube of sales measures that all dashboards share."""
     g = _graph(spark, source_dir)
@@ -423,7 +429,7 @@ def sales_metric_cube(spark: SparkSession, source_dir: str, root: str | None = N
 
 def repair_sale_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the sales with mistyped customer ids put right; returns every id that no customer has."""
-    g = TableGraph(spark, source_dir, materialize=True)
+    g = TableGraph(spark, source_dir, materialize=CLEANED_TABLES)
     unknown = releases.unknown_buyers(g.clean_sales, g.clean_customers).checkpoint(eager=True)
     _replaced(spark, "repaired_sales", releases.repaired_sales(g.clean_sales, unknown), root)
     return unknown
@@ -431,14 +437,15 @@ def repair_sale_customers(spark: SparkSession, source_dir: str, root: str | None
 
 def anonymised_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the sales without personal data; the secret behind the buyer keys is new in each run and not kept."""
-    g = TableGraph(spark, source_dir, materialize=True)
+    g = TableGraph(spark, source_dir, materialize=CLEANED_TABLES)
     public = releases.anonymised_sales(g.sales_with_products, g.clean_customers, secrets.token_hex(32))
     return _replaced(spark, "anonymised_sales", public, root)
 
 
 def publish_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and publish the eight marts with comments and clustering; rows per table."""
-    results = refresh.publish_marts(spark, TableGraph(spark, source_dir, materialize=True),
+    results = refresh.publish_marts(spark, TableGraph(
+        spark, source_dir, materialize=(*CLEANED_TABLES, "segmented_customers")),
                                     _store(spark, DATABASE, root))
     return refresh.results_frame(spark, results)
 

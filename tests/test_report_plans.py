@@ -1,10 +1,13 @@
-"""Reports that use no customer column do not join customers."""
+"""Plans of whole jobs: no needless customer join, and hot customers and products split."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from martcraft import jobs
+from martcraft.graph import TableGraph
 
 WITHOUT_CUSTOMERS = ("sales_kpis", "filtered_sales_kpis", "revenue_by_day_channel", "revenue_by_channel", "avg_revenue_by_weekday",
                      "revenue_by_hour", "revenue_by_category", "top_products", "facet_counts", "sales_by_brand",
@@ -15,3 +18,25 @@ WITHOUT_CUSTOMERS = ("sales_kpis", "filtered_sales_kpis", "revenue_by_day_channe
 def test_customers_are_not_read(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "customer_name" not in plan and "registered_at" not in plan
+
+
+def test_sales_detail_splits_hot_customers_and_products(spark, sf001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        saved = ["clean_products", "clean_sales", "segmented_customers"]
+        detail = TableGraph(spark, sf001, materialize=saved).sales_detail
+        detail.collect()
+        plan = detail._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        joins = re.findall(r"SortMergeJoin(?:\(skew=true\))? \[(\w+?)#[^\n]*", plan)
+        split = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+?)#", plan)
+        assert sorted(joins) == sorted(split) == ["customer_id", "product_id"]
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
