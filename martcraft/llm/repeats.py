@@ -1,9 +1,12 @@
-"""Remove passages that an earlier document already has, found as repeated runs of sentences."""
+"""Remove passages that an earlier document already has, found as repeated runs of short parts of sentences."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -11,41 +14,74 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martcraft.llm.scratch import Scratch
-from martcraft.llm.words import slices
+from martcraft.llm.words import mix, slices
 
 RUN_WORDS = 25
+PART_WORDS = 6
+LONGEST_PART = 12
+FEW_WORDS = 6
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 _WORD = re.compile(r"\S+")
+_CLOSED = re.compile(r"[.!?](?!\S)")
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def sentences(text: str, longest: int = RUN_WORDS) -> list[tuple[int, int, int]]:
-    """Start, end and number of words of each sentence; one of more than ``longest`` words is cut.
+def _parts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, the number of words up to the end of each part, and up to each text's end.
+
+    See :func:`sentences` for the parts.
+    """
+    words, lines, texts_end = [], [], []
+    for text in texts:
+        for line in text.split("\n"):
+            words += line.split()
+            lines.append(len(words))
+        texts_end.append(len(words))
+    texts_end = np.array(texts_end, np.int64)
+    if not words:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), texts_end
+    coded = pa.array(words, pa.large_string()).dictionary_encode()
+    distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct], np.uint64)[codes]
+    closed = np.array([w[-1] in ".!?" for w in distinct])[codes]
+    lines = np.array(lines)
+    closed[lines[lines > 0] - 1] = True
+    before = np.where(closed, np.uint64(0), hashes)[:-1]
+    pairs = mix(hashes + _STEP * np.concatenate([np.zeros(1, np.uint64), before]))
+    ends = np.flatnonzero(closed | (pairs % np.uint64(PART_WORDS) == 0)) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    cuts = (ends - starts - 1) // LONGEST_PART
+    inner = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts) + 1
+    return hashes, np.sort(np.concatenate([ends, np.repeat(starts, cuts) + inner * LONGEST_PART])), texts_end
+
+
+def sentences(text: str) -> list[tuple[int, int, int]]:
+    """Start, end and number of words of the parts of each sentence.
 
     A sentence ends at a full stop, exclamation or question mark before white
-    space, or at a line break.  Sentences without words are left out.
+    space, or at a line break.  Inside it, a part ends after every pair of
+    words whose hash is divisible by ``PART_WORDS``, so copies of a passage
+    are cut alike, whatever stands before them.  A part that would have more
+    than ``LONGEST_PART`` words, as where one word is repeated, is cut.
     """
-    found, at = [], 0
-    ends = [m.span() for m in _SENTENCE_END.finditer(text)]
-    for stop, after in [*ends, (len(text), len(text))]:
-        n = len(text[at:stop].split())
-        if n > longest:
-            words = [(at + m.start(), at + m.end()) for m in _WORD.finditer(text[at:stop])]
-            for k in range(0, n, longest):
-                part = words[k:k + longest]
-                found.append((part[0][0], part[-1][1], len(part)))
-        elif n:
-            found.append((at, stop, n))
-        at = after
-    return found
+    words = [m.span() for m in _WORD.finditer(text)]
+    ends = _parts([text])[1].tolist()
+    return [(words[a][0], words[b - 1][1], b - a) for a, b in zip([0, *ends], ends)]
+
+
+def count_sentences(text: str) -> int:
+    """Number of sentences with a word."""
+    lines = (line.rstrip() for line in text.split("\n"))
+    return len(_CLOSED.findall(text)) + sum(line != "" and line[-1] not in ".!?" for line in lines)
 
 
 def runs(counts: list[int], least: int = RUN_WORDS) -> list[tuple[int, int]]:
-    """First and last index of the sliding runs of several consecutive sentences.
+    """First and last index of the sliding runs of several consecutive parts.
 
-    For every sentence: the shortest run from it on, and the shortest run up to
-    it, of at least two sentences and ``least`` words.  A repeated passage of
-    whole sentences with ``2 * least`` words is therefore covered completely.
+    For every part: the shortest run from it on, and the shortest run up to
+    it, of at least two parts and ``least`` words.  A repeated passage of
+    whole parts with ``2 * least`` words is therefore covered completely.
     """
     total = [0]
     for n in counts:
@@ -70,13 +106,20 @@ def _spans(docs: DataFrame, least: int) -> DataFrame:
         for whole in batches:
             for batch in slices(whole, "text"):
                 rows = []
-                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    parts = sentences(text, least)
-                    marks = [xxhash.xxh3_64_digest(" ".join(text[a:b].split())) for a, b, _ in parts]
-                    seen: dict[int, int] = {}
-                    for first, last in runs([n for _, _, n in parts], least):
-                        span = xxhash.xxh3_64_intdigest(b"".join(marks[first:last + 1])) - (1 << 63)
-                        rows.append((doc, span, first, last, first > seen.setdefault(span, last)))
+                hashes, ends, texts_end = _parts([t or "" for t in batch.column("text").to_pylist()])
+                powers = np.cumprod(np.full(len(hashes) + 1, _STEP))
+                back = np.cumprod(np.full(len(hashes) + 1, _STEP_BACK))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
+                borders = np.concatenate([[0], ends])
+                stops = np.searchsorted(borders, texts_end)
+                for doc, a, b in zip(batch.column("doc_id").to_pylist(), [0, *stops], stops):
+                    found = runs(np.diff(borders[a:b + 1]).tolist(), least)
+                    if found:
+                        first, last = np.array(found).T + a
+                        start = borders[first]
+                        marks = mix((sums[borders[last + 1]] - sums[start]) * back[start]).view(np.int64).tolist()
+                        seen: dict[int, int] = {}
+                        rows += [(doc, span, i, j, i > seen.setdefault(span, j)) for span, (i, j) in zip(marks, found)]
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()))],
@@ -88,13 +131,18 @@ def _spans(docs: DataFrame, least: int) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> DataFrame:
-    """The documents without the sentences that lie in a repeated run, but for its first occurrence.
-
-    Every run of several consecutive sentences (see :func:`runs`) is hashed and
-    compared with all runs of all documents.  The document with the least
-    doc_id keeps a repeated run; inside one document the first place keeps it.
+    """The documents without the parts of sentences that lie in a repeated run, but for its first occurrence.
+
+    Every run of several consecutive parts (see :func:`sentences` and
+    :func:`runs`) is hashed and compared with all runs of all documents.  So a
+    passage may begin and end inside a sentence; a few words at such an edge,
+    less than a part, stay.  So does what a sentence shares by chance with
+    another one beside the passage: a sentence that would lose fewer than
+    ``FEW_WORDS`` words, but not all, stays whole.  The document with the least doc_id keeps a
+    repeated run; inside one document the first place keeps it.
     All columns stay, ``text`` is shortened, and an n_chars column follows it.
-    Two columns are added: n_sentences and n_removed.  A text that an earlier
+    Two columns are added: n_sentences, and n_removed, the sentences removed
+    whole or in part.  A text that an earlier
     document has whole becomes empty.  Null texts and documents without an id
     stay as they are, with null counts.  Rows with one doc_id count as one
     document.
@@ -123,14 +171,25 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> Dat
                 if text is None or doc is None:
                     texts.append(text), counts.append(None), removed.append(None)
                     continue
-                parts = sentences(text, least_words)
-                gone = {k for r in runs_ or () for k in range(r["first"], r["last"] + 1)}
+                if not runs_:
+                    texts.append(text), counts.append(count_sentences(text)), removed.append(0)
+                    continue
+                parts = sentences(text)
+                after = [*(a for a, _, _ in parts[1:]), len(text)]
+                closed = [text[b - 1] in ".!?" or "\n" in text[b:a] for (_, b, _), a in zip(parts, after)]
+                number = list(accumulate(closed[:-1], initial=0))
+                gone = {k for r in runs_ for k in range(r["first"], r["last"] + 1)}
+                size, lost = Counter(), Counter()
+                for k, (_, _, n) in enumerate(parts):
+                    size[number[k]] += n
+                    lost[number[k]] += n * (k in gone)
+                gone = {k for k in gone if lost[number[k]] >= min(FEW_WORDS, size[number[k]])}
                 kept, at = [], 0
                 for k in sorted(gone):
                     kept.append(text[at:parts[k][0]])
-                    at = parts[k + 1][0] if k + 1 < len(parts) else len(text)
+                    at = after[k]
                 texts.append("".join([*kept, text[at:]]).strip() if gone else text)
-                counts.append(len(parts)), removed.append(len(gone))
+                counts.append(number[-1] + 1), removed.append(len({number[k] for k in gone}))
             new = {"text": pa.array(texts, batch.column("text").type), "n_sentences": pa.array(counts, pa.int32()),
                    "n_removed": pa.array(removed, pa.int32())}
             if "n_chars" in names:

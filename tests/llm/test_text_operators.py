@@ -309,6 +309,24 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_may_begin_inside_a_sentence(spark):
+    # Made-up words without punctuation: a passage of eighty words, and one word said sixty times.
+    rng = np.random.default_rng(5)
+    own = [[f"own{d}x{k}" for k in range(90)] for d in range(8)]
+    passage = [f"w{k}" for k in rng.integers(0, 400, 80)]
+    closed = [w + "." * (k % 13 == 7) for k, w in enumerate(passage)]
+    texts = []
+    for d, shared in enumerate([passage, passage, passage, closed, closed, closed, ["hum"] * 60, ["hum"] * 60]):
+        at = 20 + 7 * d
+        texts.append(" ".join([*own[d][:at], *shared, *own[d][at:]]))
+    got = {r["doc_id"]: r for r in drop_repeated_passages(documents(spark, texts)).collect()}
+    assert all(got[d]["text"] == texts[d] and got[d]["n_removed"] == 0 for d in (0, 3, 6))
+    for d in (1, 2, 4, 5, 7):
+        left = got[d]["text"].split()
+        assert [w for w in left if w.startswith("own")] == own[d]
+        assert len(left) - 90 <= 24 and 0 < got[d]["n_removed"] <= got[d]["n_sentences"]
+
+
 def test_sentences_keep_every_word():
     text = "One. Two three!  Four\n\n" + "long " * 60 + "end. Last"
     parts = sentences(text)
