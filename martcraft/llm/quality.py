@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,29 +109,46 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def certified_cutoffs(measures: DataFrame, labels: DataFrame, limit: float = 0.04, risk: float = 0.05) -> DataFrame:
-    """For each stratum (lang) and rule the strictest cutoff that is proven safe: lang, rule, cutoff.
-
-    ``labels`` has doc_id and quality (1: good).  A cutoff is safe if the good
-    texts that it rejects are so few that, were its true rejection rate above
-    ``limit / rules``, this would happen with a probability of at most ``risk /
-    tests`` (exact binomial test, Bonferroni over all strata, rules and
-    cutoffs).  So with probability ``1 - risk`` all rules together reject at
-    most ``limit`` of the good texts of every stratum.  A rule without a safe
-    cutoff is left out for that stratum.  Null languages are a stratum.
+    """For each stratum (lang) the strictest cutoffs that are proven safe: lang, rule, cutoff.
+
+    ``labels`` has doc_id and quality (1: good).  All rules are tested together
+    against the whole ``limit``, from their loosest cutoffs to their strictest,
+    up to the first failure; such a fixed order needs no correction for the
+    number of cutoffs.  Cutoffs fail if the good texts that they reject were as
+    few with a probability above the allowed risk, were the true rejection rate
+    ``limit`` (exact binomial test).  So with probability ``1 - risk`` the rules
+    reject at most ``limit`` of the good texts of every stratum.
+
+    A rule may not suit a language, as word length where no spaces are written.
+    Every smaller set of rules is therefore tested in the same way.  All rules
+    together have half of the risk, the smaller sets share the other half, and
+    the largest set with safe cutoffs is taken.  A stratum with too few labels
+    has none.  Null languages are a stratum.
     """
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("__good")).distinct()
-    sample = measures.join(good, measures["doc_id"] == good["__good"]).groupBy("lang").agg(
-        F.count("*").alias("n"), *[F.count_if(_measure(rule) > c).alias(f"{rule}_{i}")
-                                   for rule, cutoffs in RULES.items() for i, c in enumerate(cutoffs)])
-    tests = sum(map(len, RULES.values()))
-    strata = sample.agg(F.count("*")).first()[0]
-    rows = sample.select("lang", "n", F.inline(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"{rule}_{i}").alias("rejected"))
-        for rule, cutoffs in RULES.items() for i, c in enumerate(cutoffs)])))
-    rate = limit / len(RULES)
-    return (rows.filter(F.col("rejected") <= rate * F.col("n"))
-            .filter(binomial_tail(F.col("rejected"), F.col("n"), rate) <= risk / (tests * max(1, strata)))
-            .groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff")))
+    steps = len(next(iter(RULES.values())))
+    # How many of its cutoffs a text is above, for each rule.
+    sample = measures.join(good, measures["doc_id"] == good["__good"]).select("lang", *[
+        sum((_measure(rule) > c).cast("int") for c in cutoffs).alias(rule) for rule, cutoffs in RULES.items()
+    ]).groupBy("lang", *RULES).agg(F.count("*").alias("texts"))
+    strata = max(1, sample.select("lang").distinct().count())
+    sets = [s for k in range(1, len(RULES) + 1) for s in combinations(RULES, k)]
+    counts = sample.select("lang", "texts", F.posexplode(F.array(*[
+        F.greatest(F.lit(0), *s) for s in sets])).alias("set", "above")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")).groupBy("lang", "set", "step").agg(
+        F.sum("texts").alias("n"), F.sum(F.when(F.col("above") > F.col("step"), F.col("texts")).otherwise(0)).alias("rejected"))
+    allowed = F.when(F.col("set") == len(sets) - 1, risk / 2 / strata).otherwise(risk / 2 / strata / (len(sets) - 1))
+    safe = F.when(F.col("rejected") <= limit * F.col("n"),
+                  binomial_tail(F.col("rejected"), F.col("n"), limit) <= allowed).otherwise(False)
+    size = F.element_at(F.array(*[F.lit(len(s)) for s in sets]), F.col("set") + 1)
+    best = counts.groupBy("lang", "set").agg(
+        F.coalesce(F.max(F.when(~safe, F.col("step") + 1)), F.lit(0)).alias("step")).filter(F.col("step") < steps).groupBy(
+        "lang").agg(F.max(F.struct(size.alias("size"), (-F.col("step")).alias("strict"), "set")).alias("best"))
+    chosen = F.array(*[F.struct(F.lit(i).alias("set"), F.lit(-step).alias("strict"), F.lit(rule).alias("rule"),
+                                F.lit(RULES[rule][step]).alias("cutoff"))
+                       for i, s in enumerate(sets) for step in range(steps) for rule in s])
+    return best.select("lang", "best", F.inline(chosen)).filter(
+        "set = best.set and strict = best.strict").select("lang", "rule", "cutoff")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, limit: float = 0.04, risk: float = 0.05,

@@ -211,6 +211,17 @@ def test_certified_cutoffs_spare_good_texts(spark):
     assert certified_cutoffs(measures, labels.limit(0)).count() == 0
 
 
+def test_few_labels_certify_cutoffs(spark):
+    # Made-up measures: two languages with 300 labels each, one of them with long words because it has no spaces.
+    rows = [(i, "zh" if i % 2 else "es", 100, 3000 if i % 2 else 500, 1, 10, 0, 0) for i in range(600)]
+    measures = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
+                                           "n_lines long, n_dup_lines long, n_repeat_words long")
+    found = {(r["lang"], r["rule"]): r["cutoff"] for r in certified_cutoffs(
+        measures, measures.select("doc_id", F.lit(1).alias("quality"))).collect()}
+    shared = {"symbols_per_word": 0.02, "repeated_lines": 0.05, "repeated_words": 0.02}
+    assert found == {("es", "word_length"): 7.0, **{(lang, r): c for lang in ("es", "zh") for r, c in shared.items()}}
+
+
 def test_quality_verdicts_follow_the_base_rules(spark, odd_dir):
     rows = jobs.judge_quality(spark, odd_dir).collect()
     assert len(rows) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
