@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,25 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE."""
 
-# Whole licence texts and one-line notices, by SPDX identifier.
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Whole licence texts and one-line notices, by SPDX identifier.  The long texts are files named by it.
 KNOWN_TEXTS = [
     ("MIT", f"MIT License\n\n{_MIT_GRANT}\n\n{_MIT_NOTICE}\n\n{_MIT_WARRANTY}"),
     ("MIT", f"{_MIT_GRANT}\n\n{_MIT_NOTICE}\n\n{_MIT_WARRANTY}"),
@@ -40,6 +61,11 @@ KNOWN_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *((name, re.sub(r"(?m)^\d\. ", item, f"{title}{text}\n\n{_BSD_WARRANTY}"))
+      for name, text in (("BSD-2-Clause", _BSD_START), ("BSD-3-Clause", f"{_BSD_START}\n\n{_BSD_NAMES}"))
+      for title in ("", f"{name.replace('-', ' ', 1)} License\n\n") for item in (r"\g<0>", "* ")),
+    *((path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))),
 ]
 
 # Spellings that count as one; the second is the canonical one.  Texts are lower-case by then.
@@ -70,7 +96,10 @@ def license_scan(docs: DataFrame, known: list[tuple[str, str]] | None = None) ->
     list is short and fixed.  Lines are looked up in the same list inside
     the row, so no line leaves its document.
     """
-    known = [(name, F.sha2(canonical(F.lit(text)), 256)) for name, text in known or KNOWN_TEXTS]
+    known = known or KNOWN_TEXTS
+    # Worked out once, so that no plan holds the long texts.
+    found = docs.sparkSession.range(1).select(F.array(*[F.sha2(canonical(F.lit(text)), 256) for _, text in known])).first()[0]
+    known = [(name, F.lit(digest)) for (name, _), digest in zip(known, found)]
     listed = F.create_map(*[c for name, digest in known for c in (digest, F.lit(name))])
     digests = docs.sparkSession.range(1).select(F.explode(listed).alias("digest", "license"))
     lines = F.transform(F.split("text", "\n"), lambda line: F.sha2(canonical(line), 256))

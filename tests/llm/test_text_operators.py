@@ -385,6 +385,18 @@ def test_license_texts_and_notices(spark):
     assert license_scan(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_whole_texts_of_common_licenses(spark):
+    folder = "/usr/share/common-licenses"
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only",
+             "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    if not os.path.isdir(folder):
+        pytest.skip("no folder of common licences")
+    texts = [open(f"{folder}/{name}", encoding="utf-8").read() for name in names]
+    got = license_scan(documents(spark, [*texts, "Words.\nAll rights reserved.\nMore."])).orderBy("doc_id").collect()
+    assert [r["license"] for r in got] == [*names.values(), None]
+    assert got[-1]["notices"] == ["LicenseRef-All-Rights-Reserved"]
+
+
 def test_every_known_license_text_is_recognised(spark):
     got = license_scan(documents(spark, [t for _, t in KNOWN_TEXTS])).orderBy("doc_id").collect()
     assert [r["license"] for r in got] == [name for name, _ in KNOWN_TEXTS]
