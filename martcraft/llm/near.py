@@ -1,4 +1,4 @@
-"""Near-duplicate texts: a Jaccard join on word shingles by a MinHash LSH forest."""
+"""Near-duplicate texts: a Jaccard join on word shingles by banded MinHash."""
 
 from __future__ import annotations
 
