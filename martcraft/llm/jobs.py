@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from martcraft.llm.chat import format_conversations, learned_text, read_turns
 from martcraft.llm.decontaminate import benchmark_hits
+from martcraft.llm.language import learn_languages, predict_languages
 from martcraft.llm.licenses import license_scan
 from martcraft.llm.near import near_duplicates
 from martcraft.llm.packing import pack, token_pieces
+from martcraft.llm.phrases import collocations
+from martcraft.llm.prefix_trie import id_list_digests, prefix_trie
 from martcraft.llm.quality import quality_verdicts
 from martcraft.llm.repeats import drop_repeated_passages
 from martcraft.llm.scratch import Scratch
@@ -91,8 +94,8 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def _fold(doc_id: str = "doc_id") -> Column:
-    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5))
+def _fold(folds: int = 5) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
 def learned_lexicon(spark: SparkSession, source_dir: str, docs: DataFrame) -> Lexicon:
@@ -110,3 +113,24 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def shorten_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents without passages that an earlier document has."""
     return drop_repeated_passages(table(spark, source_dir, "documents"))
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations share or have, with what sharing it saves and who ends there."""
+    trie = prefix_trie(turns, conversations)
+    return trie.nodes.join(id_list_digests(trie.ends), "node", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return collocations(table(spark, source_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; held_out marks the others."""
+    docs = table(spark, source_dir, "documents")
+    held_out = _fold(3) == 1
+    return predict_languages(docs.select("doc_id", "text"), learn_languages(docs.filter(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
