@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m martcraft JOB SOURCE_DIR [--out PATH] [--show N] [--master URL]
+    python -m martcraft JOB SOURCE_DIR [--out PATH] [--show N] [--master URL] [--scheduled]
 
 JOB is any function of :mod:`martcraft.jobs` (``customer_segments``,
 ``daily_sales``, ``refresh_all`` ...).  The result is written as Parquet to
-``--out`` or its first rows are printed.
+``--out`` or its first rows are printed.  ``refresh_all --scheduled`` ends in
+error if a quality check failed.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master URL, e.g. local[8]")
+    parser.add_argument("--scheduled", action="store_true", help="end refresh_all in error if a check failed")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = known[args.job](spark, args.source_dir)
+    settings = {"scheduled": True} if args.scheduled and args.job == "refresh_all" else {}
+    result = known[args.job](spark, args.source_dir, **settings)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -10,12 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martcraft.graph import CLEANED_TABLES, MART_TABLES, TableGraph
+from martcraft.graph import CLEANED_TABLES, TableGraph
+from martcraft.operators.catalogue import with_product_attributes
 from martcraft.plans import analytics, insights, profiling, quality, refresh, releases, reports
-from martcraft.plans.contracts import TABLE_CONTRACTS, with_comments
+from martcraft.plans.contracts import TABLE_CONTRACTS
 from martcraft.sources.object_store import read_from_object_store
 from martcraft.sources.schemas import RAW_SOURCES, SOURCE_SCHEMAS
 from martcraft.session import checkpoint_dir
@@ -60,105 +63,109 @@ def _store(spark: SparkSession, database: str, root: str | None) -> TableStore:
     return TableStore(spark, root or spark.conf.get("spark.sql.warehouse.dir"), database)
 
 
-def _replaced(spark: SparkSession, name: str, df: DataFrame, root: str | None) -> DataFrame:
+def _replaced(spark: SparkSession, name: str, df: DataFrame, root: str | None, source_dir: str) -> DataFrame:
     """Replace a table and read it back."""
     store = _store(spark, DATABASE, root)
-    store.replace(name, df, TABLE_CONTRACTS[name])
+    store.replace(name, df, TABLE_CONTRACTS[name], source_dir)
     return store.read(name)
 
 
 # --- cleaned tables and marts: each job replaces its table and returns it ------------------
 
 def clean_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "clean_products", _graph(spark, source_dir).clean_products, root)
+    return _replaced(spark, "clean_products", _graph(spark, source_dir).clean_products, root, source_dir)
 
 
 def clean_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "clean_customers", _graph(spark, source_dir).clean_customers, root)
+    return _replaced(spark, "clean_customers", _graph(spark, source_dir).clean_customers, root, source_dir)
 
 
 def clean_competitor_prices(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "clean_competitor_prices", _graph(spark, source_dir).clean_competitor_prices, root)
+    return _replaced(spark, "clean_competitor_prices", _graph(spark, source_dir).clean_competitor_prices, root, source_dir)
 
 
 def clean_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "clean_sales", _graph(spark, source_dir).clean_sales, root)
+    return _replaced(spark, "clean_sales", _graph(spark, source_dir).clean_sales, root, source_dir)
 
 
 # --- marts --------------------------------------------------------------------------------
 
 def customer_segments(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "customer_segments", _graph(spark, source_dir).customer_segments, root)
+    return _replaced(spark, "customer_segments", _graph(spark, source_dir).customer_segments, root, source_dir)
 
 
 def sales_detail(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "sales_detail", _detail_graph(spark, source_dir).sales_detail, root)
+    return _replaced(spark, "sales_detail", _detail_graph(spark, source_dir).sales_detail, root, source_dir)
 
 
 def daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "daily_sales", _graph(spark, source_dir).daily_sales, root)
+    return _replaced(spark, "daily_sales", _graph(spark, source_dir).daily_sales, root, source_dir)
 
 
 def product_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "product_sales", _graph(spark, source_dir).product_sales, root)
+    return _replaced(spark, "product_sales", _graph(spark, source_dir).product_sales, root, source_dir)
 
 
 def customer_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "customer_sales", _graph(spark, source_dir).customer_sales, root)
+    return _replaced(spark, "customer_sales", _graph(spark, source_dir).customer_sales, root, source_dir)
 
 
 def product_ranking(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "product_ranking", _graph(spark, source_dir).product_ranking, root)
+    return _replaced(spark, "product_ranking", _graph(spark, source_dir).product_ranking, root, source_dir)
 
 
 def hourly_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "hourly_sales", _graph(spark, source_dir).hourly_sales, root)
+    return _replaced(spark, "hourly_sales", _graph(spark, source_dir).hourly_sales, root, source_dir)
 
 
 def price_position(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _replaced(spark, "price_position", _graph(spark, source_dir).price_position, root)
+    return _replaced(spark, "price_position", _graph(spark, source_dir).price_position, root, source_dir)
 
 
 # --- commercial reports -------------------------------------------------------------------
 
 def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_kpis(_graph(spark, source_dir).clean_sales)
+    return reports.sales_kpis(_graph(spark, source_dir).priced_sales)
 
 
 def filtered_sales_kpis(spark: SparkSession, source_dir: str,
                         filters: dict | None = None) -> DataFrame:
-    detail = _graph(spark, source_dir).clean_sales
-    return reports.sales_kpis(reports.apply_filters(detail, filters or COMMERCIAL_FILTERS))
+    sales = _graph(spark, source_dir).priced_sales
+    return reports.sales_kpis(reports.apply_filters(sales, filters or COMMERCIAL_FILTERS))
 
 
 def revenue_by_day_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_day_channel(_graph(spark, source_dir).clean_sales)
+    return reports.revenue_by_day_channel(_graph(spark, source_dir).priced_sales)
 
 
 def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_channel(_graph(spark, source_dir).clean_sales)
+    return reports.revenue_by_channel(_graph(spark, source_dir).priced_sales)
 
 
 def avg_revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.avg_revenue_by_weekday(_graph(spark, source_dir).clean_sales)
+    return reports.avg_revenue_by_weekday(_graph(spark, source_dir).priced_sales)
 
 
 def revenue_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_hour(_graph(spark, source_dir).clean_sales)
+    return reports.revenue_by_hour(_graph(spark, source_dir).priced_sales)
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_category(_graph(spark, source_dir).sales_with_products)
+    return reports.revenue_by_category(_graph(spark, source_dir).sold_products)
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products(_graph(spark, source_dir).sales_with_products)
+    return reports.top_products(_graph(spark, source_dir).sold_products)
 
 
 def facet_counts(spark: SparkSession, source_dir: str, field: str = FACET_FIELD,
                  filters: dict | None = None) -> DataFrame:
-    detail = _graph(spark, source_dir).sales_with_products
-    return reports.facet_counts(detail, field, filters or COMMERCIAL_FILTERS)
+    """Counts for a filter of the commercial dashboard; sales are folded per product and other filter values first."""
+    g, filters = _graph(spark, source_dir), filters or COMMERCIAL_FILTERS
+    own = [c for c in dict.fromkeys((field, *filters)) if c in g.priced_sales.columns and c != "product_id"]
+    folded = g.priced_sales.groupBy("product_id", *own).agg(F.count(F.lit(1)).alias("sales_count"))
+    return reports.facet_counts(with_product_attributes(folded, g.clean_products, "product_id"), field, filters,
+                                "sales_count")
 
 
 def executive_kpis(spark: SparkSession, source_dir: str, filters: dict | None = None) -> DataFrame:
@@ -171,11 +178,11 @@ def sales_by_region_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_brand(_graph(spark, source_dir).sales_with_products)
+    return reports.sales_by_brand(_graph(spark, source_dir).sold_products)
 
 
 def ticket_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ticket_by_channel(_graph(spark, source_dir).clean_sales)
+    return reports.ticket_by_channel(_graph(spark, source_dir).priced_sales)
 
 
 def sales_breakdown(spark: SparkSession, source_dir: str,
@@ -210,7 +217,7 @@ def customer_facet_counts(spark: SparkSession, source_dir: str, filters: dict |
 
 def segment_entry_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     g = _graph(spark, source_dir)
-    return insights.segment_entry_dates(g.clean_customers, g.clean_sales)
+    return insights.segment_entry_dates(g.clean_customers, g.priced_sales)
 
 
 def segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,7 +303,7 @@ def quote_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.products_bought_together(_graph(spark, source_dir).clean_sales)
+    return insights.products_bought_together(_graph(spark, source_dir).priced_sales)
 
 
 def sales_forecast(spark: SparkSession, source_dir: str, start: dt.date = FORECAST_START) -> DataFrame:
@@ -304,7 +311,7 @@ def sales_forecast(spark: SparkSession, source_dir: str, start: dt.date = FORECA
 
 
 def price_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.price_by_channel(_graph(spark, source_dir).clean_sales)
+    return analytics.price_by_channel(_graph(spark, source_dir).priced_sales)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,11 +324,11 @@ def segment_cut_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _graph(spark, source_dir)
-    return analytics.monthly_cohorts(p.clean_sales, p.clean_customers)
+    return analytics.monthly_cohorts(p.priced_sales, p.clean_customers)
 
 
 def approx_hourly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_hourly_unique_customers(_graph(spark, source_dir).clean_sales)
+    return analytics.approx_hourly_unique_customers(_graph(spark, source_dir).priced_sales)
 
 
 # --- raw profiling ------------------------------------------------------------------------
@@ -348,18 +355,21 @@ def duplicate_sale_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- quality ------------------------------------------------------------------------------
 
-def published_tables(p: TableGraph) -> dict[str, DataFrame]:
-    """Cleaned tables and marts as they are published (marts with column comments)."""
-    tables = {name: p.table(name) for name in
-              ("clean_products", "clean_customers", "clean_competitor_prices", "clean_sales")}
-    for name in MART_TABLES:
-        tables[name] = with_comments(p.table(name), TABLE_CONTRACTS[name])
-    return tables
+def _published(spark: SparkSession, source_dir: str, root: str | None) -> dict[str, DataFrame]:
+    """All tables as last published from the source folder."""
+    g = _graph(spark, source_dir)
+    return refresh.published_tables({name: g.raw(name) for name in SOURCE_SCHEMAS}, _store(spark, DATABASE, root),
+                                    source_dir)
+
+
+def quality_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The assertions over the published tables."""
+    return quality.quality_report(spark, _published(spark, source_dir, root))
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = TableGraph(spark, source_dir, materialize=(*CLEANED_TABLES, "segmented_customers"))
-    return quality.quality_report(spark, published_tables(p))
+def published_data_catalogue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every column of the published tables, for everyone who queries them."""
+    return profiling.describe_columns(_published(spark, source_dir, root))
 
 
 def _unguarded(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -394,15 +404,19 @@ def object_store_ingest(spark: SparkSession, env: dict[str, str] | None = None,
                                                               _store(spark, RAW_DATABASE, root)))
 
 
-def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild and replace every cleaned table and mart, then run the quality checks.
+def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None, scheduled: bool = False) -> DataFrame:
+    """Rebuild and replace every cleaned table and mart, then run the quality checks and print their report.
 
-    Returns one row per written table with its row count; raises after
-    writing when a quality check fails.
+    Returns one row per written table with its row count.  A ``scheduled`` run
+    ends in error after the report when a check failed.
     """
-    p = _graph(spark, source_dir)
-    raw = {name: p.raw(name) for name in SOURCE_SCHEMAS}
-    results, _ = refresh.refresh_all(spark, raw, _store(spark, DATABASE, root))
+    g = _graph(spark, source_dir)
+    raw = {name: g.raw(name) for name in SOURCE_SCHEMAS}
+    results, report = refresh.refresh_all(spark, raw, _store(spark, DATABASE, root), False, source_dir)
+    for check in report:
+        print(f"{check['status']} {check['check']}: {check['violations']} violations")
+    if scheduled:
+        quality.raise_on_failed_checks(report)
     return refresh.results_frame(spark, results)
 
 
@@ -410,8 +424,8 @@ def publish_cleaned_tables(spark: SparkSession, source_dir: str, root: str | Non
     """Rebuild and replace the four cleaned tables; rows of each source and of each table as read back."""
     g, store, written = _graph(spark, source_dir), _store(spark, DATABASE, root), {}
 
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        store.replace(name, df, TABLE_CONTRACTS[name])
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        store.replace(name, build(), TABLE_CONTRACTS[name], source_dir)
         written[name] = store.read(name)
         return written[name]
 
@@ -423,15 +437,15 @@ def publish_cleaned_tables(spark: SparkSession, source_dir: str, root: str | Non
 def sales_metric_cube(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the cube of sales measures that all dashboards share."""
     g = _graph(spark, source_dir)
-    cube = insights.sales_metric_cube(g.clean_sales, g.clean_products, g.clean_customers)
-    return _replaced(spark, "sales_metric_cube", cube, root)
+    cube = insights.sales_metric_cube(g.priced_sales, g.clean_products, g.clean_customers)
+    return _replaced(spark, "sales_metric_cube", cube, root, source_dir)
 
 
 def repair_sale_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the sales with mistyped customer ids put right; returns every id that no customer has."""
     g = TableGraph(spark, source_dir, materialize=CLEANED_TABLES)
     unknown = releases.unknown_buyers(g.clean_sales, g.clean_customers).checkpoint(eager=True)
-    _replaced(spark, "repaired_sales", releases.repaired_sales(g.clean_sales, unknown), root)
+    _replaced(spark, "repaired_sales", releases.repaired_sales(g.clean_sales, unknown), root, source_dir)
     return unknown
 
 
@@ -439,7 +453,7 @@ def anonymised_sales(spark: SparkSession, source_dir: str, root: str | None = No
     """Write the sales without personal data; the secret behind the buyer keys is new in each run and not kept."""
     g = TableGraph(spark, source_dir, materialize=CLEANED_TABLES)
     public = releases.anonymised_sales(g.sales_with_products, g.clean_customers, secrets.token_hex(32))
-    return _replaced(spark, "anonymised_sales", public, root)
+    return _replaced(spark, "anonymised_sales", public, root, source_dir)
 
 
 def publish_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -15,15 +15,17 @@ PRODUCT_PLACEHOLDERS = (("product_name", UNREGISTERED_PRODUCT), ("category", UNR
                         ("brand", UNREGISTERED), ("price_band", UNREGISTERED))
 
 
-def flag_catalogue(sales: DataFrame, products: DataFrame, salt_by: str = "sale_id") -> DataFrame:
+def flag_catalogue(sales: DataFrame, products: DataFrame, salt_by: str = "sale_id",
+                   hot: DataFrame | None = None) -> DataFrame:
     """Add ``product_registered``, ``sold_before_listing`` and ``sold_after_listing``.
 
     Registered means the product id matches a catalogue product whose listing
     time is set; a sale is early when registered and strictly before that
     time; ``sold_after_listing`` is its negation (true for unregistered sales).
+    ``hot`` lists the products whose sales must be split (see ``hot_keys``).
     """
     listing = products.select("product_id", F.col("listed_at").alias("_listed_at"))
-    joined = skew_safe_left_join(sales, listing, "product_id", salt_by)
+    joined = skew_safe_left_join(sales, listing, "product_id", salt_by, hot=hot)
     registered = F.col("_listed_at").isNotNull()
     before = F.coalesce(registered & (F.col("sold_at") < F.col("_listed_at")), F.lit(False))
     return (joined.withColumn("product_registered", registered)
@@ -51,8 +53,9 @@ def fill_unregistered(df: DataFrame) -> DataFrame:
                            for c, label in PRODUCT_PLACEHOLDERS})
 
 
-def with_product_attributes(facts: DataFrame, products: DataFrame, salt_by: str) -> DataFrame:
+def with_product_attributes(facts: DataFrame, products: DataFrame, salt_by: str,
+                            hot: DataFrame | None = None) -> DataFrame:
     """Attach name, category, brand and price band to fact rows, with placeholders for
     unknown products or missing values (a many-to-one join: no row is added or lost)."""
     attrs = products.select("product_id", *[c for c, _ in PRODUCT_PLACEHOLDERS])
-    return fill_unregistered(skew_safe_left_join(facts, attrs, "product_id", salt_by))
+    return fill_unregistered(skew_safe_left_join(facts, attrs, "product_id", salt_by, hot=hot))

@@ -168,9 +168,9 @@ def sale_survivors(raw: DataFrame) -> DataFrame:
     return keep_first(raw, ["sale_id"], list(SALE_ORDER))
 
 
-def finish_sales(survivors: DataFrame, products: DataFrame, suspect: Column | None = None,
-                 sigmas: float = OUTLIER_SIGMAS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Cleaned sales columns from deduplicated raw rows.
+def price_sales(survivors: DataFrame, suspect: Column | None = None, sigmas: float = OUTLIER_SIGMAS,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned sales columns from deduplicated raw rows, all but the catalogue flags.
 
     ``suspect`` is the outlier flag as a function of the rounded ``unit_price``
     column; by default it is computed against mean + ``sigmas`` sigma of
@@ -184,20 +184,31 @@ def finish_sales(survivors: DataFrame, products: DataFrame, suspect: Column | No
         flagged = flag_above_sigma(priced, "unit_price", "suspect_price", sigmas)
     else:
         flagged = priced.withColumn("suspect_price", F.coalesce(suspect, F.lit(False)))
-    joined = flag_catalogue(flagged, products)
     cal = calendar_columns(F.col("sold_at"))
-    return joined.select(
+    return flagged.select(
         "sale_id", "sold_at",
         cal["sale_date"].alias("sale_date"), cal["hour"].alias("hour"),
         cal["weekday_num"].alias("weekday_num"), cal["weekday"].alias("weekday"),
         "customer_id", "product_id", "channel", "quantity", "unit_price", "suspect_price",
         line_revenue("quantity", "unit_price").alias("revenue"),
-        "product_registered", "sold_before_listing", "sold_after_listing",
         *[F.col(f"_keep_{c}").alias(c) for c in keep])
 
 
+def finish_sales(survivors: DataFrame, products: DataFrame, suspect: Column | None = None,
+                 sigmas: float = OUTLIER_SIGMAS, keep: tuple[str, ...] = (),
+                 hot_products: DataFrame | None = None) -> DataFrame:
+    """:func:`price_sales` with the catalogue flags; the columns of ``keep`` come last."""
+    flagged = flag_catalogue(price_sales(survivors, suspect, sigmas, keep), products, hot=hot_products)
+    return flagged.select(*CLEAN_SALES_COLUMNS, *keep)
+
+
+def priced_sales(raw: DataFrame, enforce_rules: bool = True, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """:func:`clean_sales` without the catalogue flags, for all that needs none: no product is read."""
+    return _guard(price_sales(sale_survivors(raw), sigmas=sigmas), "clean_sales", enforce_rules)
+
+
 def clean_sales(raw: DataFrame, products: DataFrame, enforce_rules: bool = True,
-                sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+                sigmas: float = OUTLIER_SIGMAS, hot_products: DataFrame | None = None) -> DataFrame:
     """One row per sale id: rounded price, revenue, calendar parts and quality flags.
 
     In order: keep the smallest repeat by sold_at, customer, product,
@@ -205,7 +216,8 @@ def clean_sales(raw: DataFrame, products: DataFrame, enforce_rules: bool = True,
     price to cents; flag prices above mean + 3 sigma of all cleaned prices;
     compute revenue as quantity x rounded price; add UTC calendar parts; and
     flag sales of products without a listing time and sales made before it.
-    Unknown customers and products stay.
+    Unknown customers and products stay.  The sales of ``hot_products`` are
+    split over several tasks.
     """
-    out = finish_sales(sale_survivors(raw), products, sigmas=sigmas)
+    out = finish_sales(sale_survivors(raw), products, sigmas=sigmas, hot_products=hot_products)
     return _guard(out, "clean_sales", enforce_rules)

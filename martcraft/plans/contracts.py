@@ -76,10 +76,16 @@ COLUMN_COMMENTS = {
 
 @dataclass(frozen=True)
 class TableContract:
-    """Declared documentation and layout of one published table."""
+    """Declared documentation and layout of one published table.
+
+    Filters on ``cluster_by`` skip whole files.  Single values of
+    ``looked_up_by`` are found by Bloom filters, which skip the row groups
+    without them.
+    """
 
     comment: str
     cluster_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
     column_comments: dict[str, str] = field(default_factory=lambda: COLUMN_COMMENTS)
 
 
@@ -88,11 +94,11 @@ TABLE_CONTRACTS = {
     "clean_customers": TableContract("Deduplicated customers with cleaned names and regions"),
     "clean_competitor_prices": TableContract("Latest competitor quote per product and competitor"),
     "clean_sales": TableContract("Deduplicated sales with revenue, calendar and quality flags",
-                                 ("sale_date",)),
+                                 ("sale_date",), ("sale_id", "customer_id")),
     "customer_segments": TableContract("Every customer with revenue segment and rank",
                                        ("segment", "region")),
     "sales_detail": TableContract("Every cleaned sale with product, customer and segment",
-                                  ("sale_date",)),
+                                  ("sale_date",), ("sale_id", "customer_id")),
     "daily_sales": TableContract("Sales per day and channel", ("sale_date", "channel")),
     "product_sales": TableContract("Sales totals for every catalogue product",
                                    ("category", "brand")),
@@ -108,7 +114,7 @@ TABLE_CONTRACTS = {
 
 
 def with_comments(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Attach each column's comment as column metadata (kept by ``saveAsTable``)."""
+    """Attach each column's comment as column metadata (kept in the written files)."""
     cols = []
     for f in df.schema.fields:
         text = contract.column_comments.get(f.name)

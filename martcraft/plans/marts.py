@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martcraft.functions.calendar import weekday_name
 from martcraft.functions.classify import pct_gap, price_class, segment
 from martcraft.functions.money import (PRICE, TOTAL, half_up_div, zero_total, money_sum)
-from martcraft.operators.catalogue import with_product_attributes
+from martcraft.operators.catalogue import PRODUCT_PLACEHOLDERS, fill_unregistered, with_product_attributes
 from martcraft.operators.joins import skew_safe_left_join
 from martcraft.operators.rank import global_rank, rank_within
 
@@ -72,12 +72,13 @@ def customer_segments(customers: DataFrame, sales: DataFrame) -> DataFrame:
                        "revenue_rank")
 
 
-def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every cleaned sale with its product's attributes, for reports that need no customer."""
-    return with_product_attributes(sales, products, "sale_id")
+def sales_with_products(sales: DataFrame, products: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
+    """Every cleaned sale with its product's attributes, for uses that need no customer."""
+    return with_product_attributes(sales, products, "sale_id", hot_products)
 
 
-def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
+def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame, hot_products: DataFrame | None = None,
+                 hot_customers: DataFrame | None = None) -> DataFrame:
     """Every cleaned sale with its product, customer and segment.
 
     ``segments`` supplies the customer's name, state, region and segment
@@ -90,8 +91,8 @@ def sales_detail(sales: DataFrame, products: DataFrame, segments: DataFrame) ->
     customer_dim = segments.select(
         "customer_id", F.col("customer_name").alias("_cname"), F.col("state").alias("_state"),
         F.col("region").alias("_region"), F.col("segment").alias("_segment"))
-    with_product = sales_with_products(sales, products)
-    joined = skew_safe_left_join(with_product, customer_dim, "customer_id", "sale_id")
+    with_product = sales_with_products(sales, products, hot_products)
+    joined = skew_safe_left_join(with_product, customer_dim, "customer_id", "sale_id", hot=hot_customers)
     return joined.select(
         "sale_id", "sold_at", "sale_date", "weekday", "weekday_num", "hour", "channel",
         "product_id", "product_name", "category", "brand", "price_band",
@@ -148,13 +149,19 @@ def customer_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def sold_products(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sold product id, registered or not, with its totals and attributes (no ranks)."""
+    """Every sold product id, registered or not, with its totals and attributes (no ranks).
+
+    Sales are folded per product first, so a hot product is one row per task
+    before anything is joined.
+    """
     totals = sales.groupBy("product_id").agg(
-        F.max("product_registered").alias("product_registered"),
         _count().alias("sales_count"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("revenue").cast(TOTAL).alias("revenue"))
-    joined = with_product_attributes(totals, products, "product_id")
+    listed = products.select("product_id", *[c for c, _ in PRODUCT_PLACEHOLDERS],
+                             F.col("listed_at").isNotNull().alias("_listed"))
+    joined = fill_unregistered(totals.join(listed, "product_id", "left")).withColumn(
+        "product_registered", F.coalesce("_listed", F.lit(False)))
     return joined.select(
         "product_id", "product_name", "category", "brand", "price_band",
         "product_registered", "sales_count", "units",

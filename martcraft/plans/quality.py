@@ -1,14 +1,14 @@
 """Post-refresh assertions and row-rule reports.
 
-Each assertion is a one-row aggregate whose value is a violation count (0
-passes).  They are combined into one report frame as scalar subqueries, so
-the report is a single query; the refresh job raises after reporting when
-any check failed.
+Each assertion gives a violation count (0 passes).  What the assertions need
+of a table is measured in one read of it (:class:`TablePass`), and the report
+is a single query over all tables.  A scheduled refresh raises after reporting
+when any check failed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from decimal import Decimal
 from functools import reduce
 
@@ -67,90 +67,118 @@ MART_NAMES = ("customer_segments", "sales_detail", "daily_sales", "product_sales
               "customer_sales", "product_ranking", "hourly_sales", "price_position")
 
 
-def check_unique(df: DataFrame, keys: tuple[str, ...]) -> Column:
-    """Number of key values held by more than one row (a scalar)."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.count_if(F.col("_n") > 1).cast("long")).scalar()
+class TablePass:
+    """A table under check, with all that its checks measure taken in one read.
 
+    Checks add measures and return columns over :func:`measured`.  With ``keys``
+    the measures are summed per key on the way, so that repeated keys are
+    counted in the same read.
+    """
+
+    def __init__(self, name: str, df: DataFrame, keys: tuple[str, ...] = ()):
+        self.name, self.df, self.keys = name, df, keys
+        self.values: list[Column] = [F.lit(1)]
+
+    def total(self, value: Column) -> Column:
+        """The sum of ``value`` over all rows; 0 without any."""
+        self.values.append(value)
+        return F.coalesce(F.col(f"{self.name}.m{len(self.values) - 1}"), F.lit(0))
+
+    def rows(self, where: Column | None = None) -> Column:
+        """The number of rows where the condition is true (SQL WHERE semantics: NULL is not counted)."""
+        if where is None:
+            return F.coalesce(F.col(f"{self.name}.m0"), F.lit(0))
+        return self.total(F.when(where, 1).otherwise(0))
+
+    def repeated_keys(self) -> Column:
+        return F.col(f"{self.name}.repeated")
+
+    def measures(self) -> Column:
+        """All measures as one struct (a scalar)."""
+        sums = [F.sum(v).alias(f"m{i}") for i, v in enumerate(self.values)]
+        if not self.keys:
+            return self.df.agg(F.struct(*sums)).scalar()
+        per_key = self.df.groupBy(*self.keys).agg(*sums)
+        return per_key.agg(F.struct(F.count_if(F.col("m0") > 1).alias("repeated"), *[
+            F.sum(f"m{i}").alias(f"m{i}") for i in range(len(sums))])).scalar()
+
+
+def measured(spark: SparkSession, tables: Iterable[TablePass]) -> DataFrame:
+    """One row with the measures of each table."""
+    return spark.range(1).select(*[t.measures().alias(t.name) for t in tables])
 
-def check_share(df: DataFrame, predicate: Column, max_percent: float) -> Column:
+
+def check_unique(table: TablePass) -> Column:
+    """Number of key values held by more than one row."""
+    return table.repeated_keys()
+
+
+def check_share(table: TablePass, predicate: Column, max_percent: float) -> Column:
     """1 when rows matching ``predicate`` are at least ``max_percent`` % of the rows, else 0.
 
     An empty table passes.
     """
-    n = F.count(F.lit(1))
-    return df.agg(F.when((n > 0) & (F.count_if(predicate) * 100 >= n * F.lit(max_percent)), 1)
-                  .otherwise(0)).scalar()
+    n = table.rows()
+    return F.when((n > 0) & (table.rows(predicate) * 100 >= n * F.lit(max_percent)), 1).otherwise(0)
 
 
-def check_totals(a: DataFrame, b: DataFrame, col: str = "revenue",
+def check_totals(a: TablePass, b: TablePass, col: str = "revenue",
                  tolerance: Decimal = REVENUE_TOLERANCE) -> Column:
     """1 when the totals of ``col`` differ by more than ``tolerance`` (empty sums are 0)."""
-    def total(df: DataFrame) -> Column:
-        return df.agg(F.coalesce(F.sum(col), F.lit(0))).scalar()
-    return F.when(F.abs(total(a) - total(b)) > F.lit(tolerance), 1).otherwise(0)
+    return F.when(F.abs(a.total(F.col(col)) - b.total(F.col(col))) > F.lit(tolerance), 1).otherwise(0)
 
 
-def check_rows(df: DataFrame, violation: Column) -> Column:
-    """Rows where ``violation`` is true (SQL WHERE semantics: NULL is not counted)."""
-    return df.agg(F.count_if(violation)).scalar()
+def check_rows(table: TablePass, violation: Column) -> Column:
+    """Rows where ``violation`` is true."""
+    return table.rows(violation)
 
 
-def check_values(df: DataFrame, col: str, allowed: tuple[str, ...]) -> Column:
+def check_values(table: TablePass, col: str, allowed: tuple[str, ...]) -> Column:
     """Rows whose ``col`` is outside ``allowed``; NULL is not counted."""
-    return check_rows(df, ~F.col(col).isin(*allowed))
+    return check_rows(table, ~F.col(col).isin(*allowed))
 
 
-def check_not_null(df: DataFrame, cols: tuple[str, ...]) -> Column:
+def check_not_null(table: TablePass, cols: tuple[str, ...]) -> Column:
     """Rows with a NULL in any of ``cols``."""
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return check_rows(df, cond)
+    return check_rows(table, reduce(Column.__or__, [F.col(c).isNull() for c in cols]))
 
 
-def check_row_count(a: DataFrame, b: DataFrame) -> Column:
+def check_row_count(a: TablePass, b: TablePass) -> Column:
     """Absolute difference of the two row counts."""
-    def rows(df: DataFrame) -> Column:
-        return df.agg(F.count(F.lit(1))).scalar()
-    return F.abs(rows(a) - rows(b))
-
-
-def quality_checks(tables: Mapping[str, DataFrame]) -> list[tuple[str, Column]]:
-    """The 18 assertions as (name, violation-count scalar) pairs, in report order."""
-    sales = tables["clean_sales"]
-    segments = tables["customer_segments"]
-    detail = tables["sales_detail"]
-    checks: list[tuple[str, Column]] = [
-        (name, check_unique(tables[t], TABLE_KEYS[t])) for name, t in KEY_CHECKS]
-    checks.append(("revenue_formula", check_rows(
-        sales, F.col("revenue") != F.col("quantity") * F.col("unit_price"))))
-    checks.append(("unregistered_share", check_share(
-        sales, ~F.col("product_registered"), MAX_UNREGISTERED_PERCENT)))
-    for name, mart in MARTS_WITH_REVENUE:
-        checks.append((name, check_totals(tables[mart], sales)))
-    checks.append(("segment_values", check_values(segments, "segment", SEGMENT_ORDER)))
+    return F.abs(a.rows() - b.rows())
+
+
+def quality_checks(tables: Mapping[str, DataFrame]) -> tuple[list[TablePass], list[tuple[str, Column]]]:
+    """The tables to read and the 18 assertions as (name, violation count) pairs, in report order."""
+    names = dict.fromkeys([*TABLE_KEYS, *[mart for _, mart in MARTS_WITH_REVENUE]])
+    t = {name: TablePass(name, tables[name], TABLE_KEYS.get(name, ())) for name in names}
+    sales, segments, detail = t["clean_sales"], t["customer_segments"], t["sales_detail"]
     vip_label, vip_floor = SEGMENT_CUTS[0]
-    checks.append(("vip_floor", check_rows(
-        segments, (F.col("segment") == vip_label) & (F.col("revenue") < F.lit(vip_floor)))))
-    checks.append(("detail_rows", check_row_count(detail, sales)))
-    checks.append(("detail_missing", check_not_null(detail, ("segment", "region"))))
-    missing = sum(uncommented_columns(tables[m]) for m in MART_NAMES)
-    checks.append(("column_comments", F.lit(missing)))
-    return checks
+    checks = [
+        *[(name, check_unique(t[table])) for name, table in KEY_CHECKS],
+        ("revenue_formula", check_rows(sales, F.col("revenue") != F.col("quantity") * F.col("unit_price"))),
+        ("unregistered_share", check_share(sales, ~F.col("product_registered"), MAX_UNREGISTERED_PERCENT)),
+        *[(name, check_totals(t[mart], sales)) for name, mart in MARTS_WITH_REVENUE],
+        ("segment_values", check_values(segments, "segment", SEGMENT_ORDER)),
+        ("vip_floor", check_rows(segments, (F.col("segment") == vip_label) & (F.col("revenue") < F.lit(vip_floor)))),
+        ("detail_rows", check_row_count(detail, sales)),
+        ("detail_missing", check_not_null(detail, ("segment", "region"))),
+        ("column_comments", F.lit(sum(uncommented_columns(tables[m]) for m in MART_NAMES))),
+    ]
+    return list(t.values()), checks
 
 
 def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check: ``check, violations, status`` (PASS when violations is 0)."""
-    checks = quality_checks(tables)
-    one = spark.range(1).select(*[F.coalesce(c.cast("long"), F.lit(0).cast("long")).alias(f"c{i}")
-                                  for i, (_, c) in enumerate(checks)])
-    entries = F.array(*[F.struct(F.lit(name).alias("check"), F.col(f"c{i}").alias("violations"))
-                        for i, (name, _) in enumerate(checks)])
-    rows = one.select(F.explode(entries).alias("_e"))
-    violations = F.col("_e.violations")
-    return rows.select(F.col("_e.check").alias("check"), violations.alias("violations"),
-                       F.when(violations == 0, "PASS").otherwise("FAIL").alias("status"))
+    """One row per check: ``check, violations, status`` (PASS when violations is 0).
+
+    ``tables`` are the written tables as read back, so that comments count
+    only if they were stored.
+    """
+    read, checks = quality_checks(tables)
+    found = F.inline(F.array(*[F.struct(F.lit(name).alias("check"), count.cast("long").alias("violations"))
+                               for name, count in checks]))
+    return measured(spark, read).select(found).withColumn(
+        "status", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
 
 
 class QualityCheckFailed(RuntimeError):

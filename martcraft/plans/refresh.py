@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.graph import TableGraph
+from martcraft.operators.joins import oversized_keys
 from martcraft.plans import cleaning, marts, quality
 from martcraft.plans.contracts import TABLE_CONTRACTS
 from martcraft.sources.readers import load_source
@@ -47,28 +48,44 @@ def ingest_frames(frames: Mapping[str, DataFrame], store: TableStore) -> list[Wr
 
 def publish_marts(spark: SparkSession, graph: TableGraph, store: TableStore) -> list[WriteResult]:
     """Write the eight marts with comments, table comments and clustering."""
-    return [store.replace(name, graph.table(name), TABLE_CONTRACTS[name])
+    return [store.replace(name, graph.table(name), TABLE_CONTRACTS[name], graph.source_dir)
             for name in ("customer_segments", "daily_sales", "product_sales", "customer_sales",
                          "product_ranking", "hourly_sales", "price_position", "sales_detail")]
 
 
-def publish_cleaned(raw: Mapping[str, DataFrame], publish: Callable[[str, DataFrame], DataFrame]
-                    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Write the cleaned products, customers, sales and quotes in the order in which they need each other.
+# Writes the table that a function builds, and returns it as read back.
+Publish = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
-    ``publish`` writes a table and returns it as read back.
-    """
-    products = publish("clean_products", cleaning.clean_products(raw["shop_products"]))
+
+def publish_cleaned(raw: Mapping[str, DataFrame], publish: Publish
+                    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The cleaned products, customers, sales and quotes, published in the order in which they need each other."""
+    products = publish("clean_products", lambda: cleaning.clean_products(raw["shop_products"]))
     customers = publish("clean_customers",
-                        cleaning.clean_customers(raw["shop_customers"], raw["br_states"]))
-    sales = publish("clean_sales", cleaning.clean_sales(raw["shop_sales"], products))
+                        lambda: cleaning.clean_customers(raw["shop_customers"], raw["br_states"]))
+    sales = publish("clean_sales", lambda: cleaning.clean_sales(
+        raw["shop_sales"], products, hot_products=oversized_keys(raw["shop_sales"], "product_id")))
     quotes = publish("clean_competitor_prices",
-                     cleaning.clean_competitor_prices(raw["competitor_quotes"], products))
+                     lambda: cleaning.clean_competitor_prices(raw["competitor_quotes"], products))
     return products, customers, sales, quotes
 
 
+def publish_all(raw: Mapping[str, DataFrame], publish: Publish) -> None:
+    """The 4 cleaned tables and 8 marts, published in dependency order."""
+    products, customers, sales, quotes = publish_cleaned(raw, publish)
+    segments = publish("customer_segments", lambda: marts.customer_segments(customers, sales))
+    publish("daily_sales", lambda: marts.daily_sales(sales))
+    publish("product_sales", lambda: marts.product_sales(products, sales))
+    publish("customer_sales", lambda: marts.customer_sales(customers, sales))
+    publish("product_ranking", lambda: marts.product_ranking(sales, products))
+    publish("hourly_sales", lambda: marts.hourly_sales(sales))
+    publish("price_position", lambda: marts.price_position(products, quotes, sales))
+    publish("sales_detail", lambda: marts.sales_detail(
+        sales, products, segments, *[oversized_keys(sales, key) for key in ("product_id", "customer_id")]))
+
+
 def refresh_all(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableStore,
-                raise_on_failed_checks: bool = True) -> tuple[list[WriteResult], list]:
+                raise_on_failed_checks: bool = True, source: str | None = None) -> tuple[list[WriteResult], list]:
     """Rebuild the 4 cleaned tables and 8 marts in dependency order, then run the checks.
 
     ``raw`` maps each raw source name to its frame.  Returns the write
@@ -79,21 +96,27 @@ def refresh_all(spark: SparkSession, raw: Mapping[str, DataFrame], store: TableS
     results: list[WriteResult] = []
     written: dict[str, DataFrame] = {}
 
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        results.append(store.replace(name, df, TABLE_CONTRACTS[name]))
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        results.append(store.replace(name, build(), TABLE_CONTRACTS[name], source))
         written[name] = store.read(name)
         return written[name]
 
-    products, customers, sales, quotes = publish_cleaned(raw, publish)
-    segments = publish("customer_segments", marts.customer_segments(customers, sales))
-    publish("daily_sales", marts.daily_sales(sales))
-    publish("product_sales", marts.product_sales(products, sales))
-    publish("customer_sales", marts.customer_sales(customers, sales))
-    publish("product_ranking", marts.product_ranking(sales, products))
-    publish("hourly_sales", marts.hourly_sales(sales))
-    publish("price_position", marts.price_position(products, quotes, sales))
-    publish("sales_detail", marts.sales_detail(sales, products, segments))
+    publish_all(raw, publish)
     report = quality.quality_report(spark, written).collect()
     if raise_on_failed_checks:
         quality.raise_on_failed_checks(report)
     return results, report
+
+
+def published_tables(raw: Mapping[str, DataFrame], store: TableStore, source: str) -> dict[str, DataFrame]:
+    """The 12 tables as last published from the folder ``source``; only those that never were are built now."""
+    tables: dict[str, DataFrame] = {}
+
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if store.source_of(name) != source:
+            store.replace(name, build(), TABLE_CONTRACTS[name], source)
+        tables[name] = store.read(name)
+        return tables[name]
+
+    publish_all(raw, publish)
+    return tables

@@ -66,15 +66,17 @@ def apply_filters(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
     return df.filter(filter_predicate(filters)) if filters else df
 
 
-def facet_counts(df: DataFrame, field: str, filters: Mapping[str, object]) -> DataFrame:
+def facet_counts(df: DataFrame, field: str, filters: Mapping[str, object], weight: str | None = None) -> DataFrame:
     """Each non-NULL value of ``field`` with the number of rows passing the other filters.
 
-    Values with no passing row are listed with 0.
+    Values with no passing row are listed with 0.  If rows were folded before,
+    ``weight`` is the column with their numbers.
     """
+    each = F.lit(1) if weight is None else F.col(weight)
     others = {k: v for k, v in filters.items() if k != field}
     passing = filter_predicate(others)
     return (df.filter(F.col(field).isNotNull())
-            .groupBy(field).agg(F.count_if(passing).cast("long").alias("rows")))
+            .groupBy(field).agg(F.sum(F.when(passing, each).otherwise(0)).cast("long").alias("rows")))
 
 
 def all_facet_counts(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
@@ -129,18 +131,15 @@ def revenue_by_hour(detail: DataFrame) -> DataFrame:
     return detail.groupBy("hour").agg(money_sum("revenue").alias("revenue")).orderBy("hour")
 
 
-def revenue_by_category(detail: DataFrame) -> DataFrame:
-    """Revenue per category, the unregistered placeholder included."""
-    return detail.groupBy("category").agg(money_sum("revenue").alias("revenue"))
+def revenue_by_category(sold: DataFrame) -> DataFrame:
+    """Revenue per category over the sold products, the unregistered placeholder included."""
+    return sold.groupBy("category").agg(money_sum("revenue").alias("revenue"))
 
 
-def top_products(detail: DataFrame, k: int = 10) -> DataFrame:
-    """The k products with the highest revenue (ties by id), numbered from 1."""
-    per_product = detail.groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"), F.max("category").alias("category"),
-        money_sum("revenue").alias("revenue"), F.sum("quantity").cast("long").alias("units"),
-        _n().alias("sales_count"))
-    return top_k(per_product, [F.col("revenue").desc(), F.col("product_id").asc()], k)
+def top_products(sold: DataFrame, k: int = 10) -> DataFrame:
+    """The k sold products with the highest revenue (ties by id), numbered from 1."""
+    rows = sold.select("product_id", "product_name", "category", "revenue", "units", "sales_count")
+    return top_k(rows, [F.col("revenue").desc(), F.col("product_id").asc()], k)
 
 
 def sales_by_region_category(detail: DataFrame) -> DataFrame:
@@ -148,9 +147,11 @@ def sales_by_region_category(detail: DataFrame) -> DataFrame:
     return _totals(detail, ["region", "category"])
 
 
-def sales_by_brand(detail: DataFrame) -> DataFrame:
-    """Totals and ticket per brand, the placeholder included."""
-    return _totals(detail, ["brand"])
+def sales_by_brand(sold: DataFrame) -> DataFrame:
+    """Totals and ticket per brand over the sold products, the placeholder included."""
+    brands = sold.groupBy("brand").agg(F.sum("sales_count").alias("sales_count"), F.sum("units").alias("units"),
+                                       money_sum("revenue").alias("revenue"))
+    return brands.withColumn("avg_ticket", half_up_div(F.col("revenue"), F.col("sales_count")))
 
 
 def ticket_by_channel(detail: DataFrame) -> DataFrame:

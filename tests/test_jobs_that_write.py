@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martcraft import jobs
 from martcraft.graph import TableGraph
 from martcraft.plans import refresh
+from martcraft.plans.contracts import TABLE_CONTRACTS
 from martcraft.plans.quality import QualityCheckFailed
 from martcraft.sources.lookup import BRAZILIAN_STATES, state_lookup
 from martcraft.sources.readers import SchemaMismatch, read_source
@@ -39,6 +40,72 @@ def test_store_takes_over_new_columns_and_comments(spark, tmp_path):
     assert table.schema["name"].metadata["comment"] == "a name"
 
 
+def test_a_stop_at_any_moment_leaves_a_readable_table(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    TableStore(spark, root, "t_stop").replace("x", spark.range(3), source="a")
+
+    class Stopping:
+        """The session, until it was asked for ``left`` more statements."""
+
+        def __init__(self, left):
+            self.left = left
+
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, text):
+            if not self.left:
+                raise KeyboardInterrupt
+            self.left -= 1
+            return spark.sql(text)
+
+    seen = set()
+    for statements in range(4):
+        store = TableStore(spark, root, "t_stop")
+        store.spark = Stopping(statements)
+        new = spark.range(5).select(F.lit(str(statements)).alias("name"), "id")
+        try:
+            store.replace("x", new, source="b")
+        except KeyboardInterrupt:
+            pass
+        table = TableStore(spark, root, "t_stop")
+        rows = (tuple(table.read("x").columns), table.read("x").count())
+        assert rows in {(("id",), 3), (("name", "id"), 5)}
+        seen.add((rows[1], table.source_of("x")))
+    assert seen == {(3, "a"), (3, None), (5, None), (5, "b")}
+
+
+def test_segments_are_clustered_by_both_columns(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"), "r_curve")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")     # keep the small table spread over several files
+    try:
+        store.replace("customer_segments", TableGraph(spark, sf001).segmented_customers, TABLE_CONTRACTS["customer_segments"])
+    finally:
+        spark.conf.set(key, "true")
+    ranges = store.read("customer_segments").groupBy(F.input_file_name()).agg(
+        *[f(c).alias(f"{c}_{n}") for c in ("segment", "region") for n, f in (("from", F.min), ("to", F.max))]).collect()
+    for column, value in (("region", "Sul"), ("segment", "VIP")):
+        skipped = [r for r in ranges if not r[f"{column}_from"] <= value <= r[f"{column}_to"]]
+        assert len(skipped) >= len(ranges) / 3
+
+
+def test_bloom_filters_skip_row_groups(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"), "r_bloom")
+    sales = TableGraph(spark, sf001).clean_sales
+    store.replace("clean_sales", sales, TABLE_CONTRACTS["clean_sales"])
+    low, high = sales.agg(F.min("sale_id"), F.max("sale_id")).first()
+    absent = next(f"{low}{i}" for i in range(9) if low < f"{low}{i}" < high)   # within the range, but no sale has it
+
+    def rows_read(value):
+        found = store.read("clean_sales").filter(F.col("sale_id") == value)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan()
+        return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_read(absent) == 0 < rows_read(high)
+
+
 def test_ingest_copies_sources_unchanged(spark, sf0001, tmp_path):
     counts = {r["table_name"]: r["rows"] for r in
               jobs.ingest_sources(spark, sf0001, str(tmp_path / "wh")).collect()}

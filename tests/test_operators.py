@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from martcraft.operators.catalogue import fill_unregistered, flag_catalogue, flag_low_quotes
 from martcraft.operators.dedup import keep_first
 from martcraft.operators.joins import hot_keys, skew_safe_left_join
-from martcraft.operators.outliers import flag_above_sigma
+from martcraft.operators.outliers import flag_above_sigma, limit_of, moments, sigma_limit
 from martcraft.operators.rank import global_rank, rank_within
 from martcraft.operators.rules import RuleViolation, enforce, not_null, positive, \
     raise_on_failures, rule_report
@@ -90,6 +91,17 @@ def test_flag_above_sigma(spark, values, flagged):
     assert got == flagged
 
 
+def test_outlier_limit_is_exact_in_any_partitioning(spark):
+    # Made-up prices; the last case has one price only, which must not exceed its own mean.
+    for prices in ([0.1 * i for i in range(1, 400)] + [99999.99] * 3, [1234567.89, 0.01], [5.15] * 999):
+        df = spark.createDataFrame([(p, i % 7) for i, p in enumerate(prices)], "p double, day int")
+        limits = {sigma_limit(df.repartition(n), "p").first()["limit"] for n in (1, 3, 8)}
+        limits.add(limit_of(moments(df, "p", "day")).first()["limit"])
+        exact = [Decimal(p).quantize(Decimal("0.01")) for p in prices]
+        assert len(limits) == 1
+        assert limits.pop() == pytest.approx(float(statistics.mean(exact)) + 3 * float(statistics.stdev(exact)), abs=1e-4)
+
+
 def test_enforce_raises_only_on_broken_rows(spark):
     rules = [not_null("id_not_null", "id"), positive("price_positive", "price")]
     good = spark.createDataFrame([("a", 1.0)], "id string, price double")

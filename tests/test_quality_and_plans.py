@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -9,56 +10,93 @@ from pyspark.sql import functions as F
 
 from martcraft import jobs
 from martcraft.graph import TableGraph
-from martcraft.plans import quality
+from martcraft.plans import profiling, quality, refresh
 from martcraft.plans.cleaning import clean_sales
+from martcraft.sources.schemas import SOURCE_SCHEMAS
+from martcraft.sources.tables import TableStore
 
 
-def scalar(spark, col):
-    return spark.range(1).select(col.alias("v")).first()["v"]
+def violations(spark, check, *tables):
+    passes = [quality.TablePass(f"t{i}", df, keys) for i, (df, keys) in enumerate(tables)]
+    found = check(*passes)
+    return quality.measured(spark, passes).select(found.alias("v")).first()["v"]
 
 
 def test_check_unique(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 1)], "k string, v int")
-    assert scalar(spark, quality.check_unique(df, ("k",))) == 2
-    assert scalar(spark, quality.check_unique(df, ("k", "v"))) == 1
+    assert violations(spark, quality.check_unique, (df, ("k",))) == 2
+    assert violations(spark, quality.check_unique, (df, ("k", "v"))) == 1
 
 
 @pytest.mark.parametrize("unregistered,total,expected", [(1, 100, 1), (1, 101, 0), (0, 0, 0)])
 def test_check_share(spark, unregistered, total, expected):
-    rows = [(i >= unregistered,) for i in range(total)]
-    df = spark.createDataFrame(rows, "registered boolean")
-    assert scalar(spark, quality.check_share(df, ~F.col("registered"), 1)) == expected
+    rows = [(i, i >= unregistered) for i in range(total)]
+    df = spark.createDataFrame(rows, "id int, registered boolean")
+    for keys in ((), ("id",)):
+        assert violations(spark, lambda t: quality.check_share(t, ~F.col("registered"), 1), (df, keys)) == expected
 
 
 @pytest.mark.parametrize("gap,expected", [("0.01", 0), ("0.02", 1)])
 def test_check_totals(spark, gap, expected):
     a = spark.createDataFrame([(Decimal("10.00"),)], "revenue decimal(18,2)")
     b = spark.createDataFrame([(Decimal("10.00") + Decimal(gap),)], "revenue decimal(18,2)")
-    assert scalar(spark, quality.check_totals(a, b)) == expected
+    assert violations(spark, quality.check_totals, (a, ()), (b, ())) == expected
     empty = spark.createDataFrame([], "revenue decimal(18,2)")
-    assert scalar(spark, quality.check_totals(empty, empty)) == 0
+    assert violations(spark, quality.check_totals, (empty, ()), (empty, ("revenue",))) == 0
 
 
 def test_row_checks(spark):
     df = spark.createDataFrame([("VIP", "Sul"), ("GOLD", None), (None, "Norte")],
                                "segment string, region string")
-    assert scalar(spark, quality.check_values(df, "segment", ("VIP", "REGULAR"))) == 1
-    assert scalar(spark, quality.check_not_null(df, ("segment", "region"))) == 2
-    assert scalar(spark, quality.check_row_count(df, df.limit(1))) == 2
+    assert violations(spark, lambda t: quality.check_values(t, "segment", ("VIP", "REGULAR")), (df, ())) == 1
+    assert violations(spark, lambda t: quality.check_not_null(t, ("segment", "region")), (df, ("region",))) == 2
+    assert violations(spark, quality.check_row_count, (df, ()), (df.limit(1), ("region",))) == 2
 
 
-def test_quality_report_fails_on_broken_tables(spark, sf0001):
-    tables = jobs.published_tables(TableGraph(spark, sf0001))
+@pytest.fixture(scope="module")
+def published(spark, sf0001, tmp_path_factory):
+    g = TableGraph(spark, sf0001)
+    store = TableStore(spark, str(tmp_path_factory.mktemp("published")), "r_checked")
+    return store, lambda: refresh.published_tables({name: g.raw(name) for name in SOURCE_SCHEMAS}, store, sf0001)
+
+
+def test_quality_report_fails_on_broken_tables(spark, published):
+    tables = published[1]()
     tables["sales_detail"] = tables["sales_detail"].unionByName(tables["sales_detail"].limit(1))
+    tables["daily_sales"] = tables["daily_sales"].withMetadata("units", {})
     report = {r["check"]: (r["violations"], r["status"]) for r in
               quality.quality_report(spark, tables).collect()}
     assert report["key_sales_detail"] == (1, "FAIL")
     assert report["detail_rows"] == (1, "FAIL")
+    assert report["column_comments"] == (1, "FAIL")
     assert report["key_sales"] == (0, "PASS")
     with pytest.raises(quality.QualityCheckFailed):
         quality.raise_on_failed_checks(quality.quality_report(spark, tables).collect())
 
 
+def test_quality_report_reads_each_published_table_once(spark, published):
+    store, tables = published
+    tables()
+    before = {name: df.inputFiles() for name, df in tables().items()}
+    plan = quality.quality_report(spark, tables())._jdf.queryExecution().optimizedPlan().toString()
+    read = re.findall(r"Relation \[sale_id#|Relation \[[^\]]*\] parquet", plan)
+    assert len(read) == len({*quality.TABLE_KEYS, *[mart for _, mart in quality.MARTS_WITH_REVENUE]})
+    assert {name: df.inputFiles() for name, df in tables().items()} == before  # published tables stay as they are
+
+
+def test_catalogue_of_published_columns(published):
+    tables = published[1]()
+    rows = {(r["table_name"], r["column_name"]): r for r in profiling.describe_columns(tables).collect()}
+    assert len(rows) == sum(len(t.columns) for t in tables.values())
+    detail = tables["sales_detail"]
+    for column in ("region", "sale_id", "revenue", "sale_date"):
+        r, true = rows["sales_detail", column], detail.agg(F.count_distinct(column), F.count(column), F.count("*")).first()
+        assert (r["nulls"], r["rows"], r["position"]) == (true[2] - true[1], true[2], detail.columns.index(column) + 1)
+        assert abs(r["distinct_values"] - true[0]) <= true[0] * 0.05 and r["comment"]
+    assert rows["sales_detail", "quantity"]["data_type"] == "long"
+    assert rows["sales_detail", "revenue"]["data_type"] == "decimal(18,2)"
+
+
 def plan_text(df) -> str:
     df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()

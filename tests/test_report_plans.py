@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from martcraft import jobs
 from martcraft.graph import TableGraph
@@ -40,3 +41,28 @@ def test_sales_detail_splits_hot_customers_and_products(spark, sf001):
     finally:
         for k, v in previous.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_hot_products_and_customers_are_split_without_adaptive_help(spark, sf001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    plain = TableGraph(spark, sf001)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        split = TableGraph(spark, sf001, enforce_rules=False, rows_per_split=100)
+        for table, key, value in (("clean_sales", "product_id", "prd_00000000"), ("sales_detail", "customer_id", "cus_000000000")):
+            tasks = (split.table(table).select(key, F.spark_partition_id().alias("task"))
+                     .groupBy("task").agg(F.count_if(F.col(key) == value).alias("n")).filter("n > 0").collect())
+            assert len(tasks) > 4 and max(r["n"] for r in tasks) < sum(r["n"] for r in tasks) / 2
+            assert split.table(table).exceptAll(plain.table(table)).count() == 0
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["revenue_by_category", "top_products", "facet_counts", "sales_by_brand"])
+def test_sales_are_folded_before_products_are_joined(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join LeftOuter"):].splitlines()[1]
+    assert plan.count("Join") == 1 and re.search(r"Aggregate \[product_id", joined)
