@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martcraft.llm.scratch import Scratch
-from martcraft.llm.tokens import word_tokenizer
+from martcraft.llm.tokens import SLICE_CHARS, word_tokenizer
 from martcraft.llm.words import slices
 
 PIECE_FIELDS = [("doc_id", T.LongType()), ("piece", T.IntegerType()), ("start", T.LongType()),
@@ -28,7 +28,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     def cut(batches):
         encoder = word_tokenizer(tokenizer_path)
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", SLICE_CHARS):
                 ids, offsets = encoder.encode(batch.column("text"))
                 rows = []
                 for doc, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martcraft.llm.binary_files import read_files, write_files
 from martcraft.llm.elias_fano import EliasFano, encode
-from martcraft.llm.tokens import word_tokenizer
+from martcraft.llm.tokens import SLICE_CHARS, word_tokenizer
 from martcraft.llm.words import slices
 
 TRAILER = b"EFT1"
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             return pa.RecordBatch.from_pydict({"file": pa.array([_file(task, before, names, ids, encoder.width)], pa.binary())})
 
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", SLICE_CHARS):
                 found, offsets = encoder.encode(batch.column("text"))
                 for doc, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
                     names.append(doc)

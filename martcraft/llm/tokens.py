@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_PARTS = 500_000
+CACHED_PARTS = 1_500_000
+SLICE_CHARS = 16_000_000  # text encoded at once; distinct words are looked up once in it
 
 # A space between two non-space characters; texts are cut only there.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
