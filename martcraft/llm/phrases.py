@@ -19,6 +19,7 @@ BREAK = "."
 FILTER_BITS = 27  # the filter of frequent phrases has 2 ** 27 bits (16 MiB), however large the corpus
 PART_PHRASES = 1 << 30  # most phrase occurrences summarised together
 SLICE_BYTES = 8_000_000
+COUNTED_PHRASES = 500_000  # phrases whose counts a task adds up before it hands them on
 
 
 def _cleaned() -> bytes:
@@ -172,7 +173,16 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches):
-        known = shared.value
+        known, totals = shared.value, Counter()
+
+        def flush():
+            out = pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang for lang, _ in totals], pa.string()),
+                "phrase": pa.array([phrase for _, phrase in totals], pa.string()),
+                "n": pa.array(list(totals.values()), pa.int64())})
+            totals.clear()
+            return out
+
         for whole in batches:
             for batch in slices(whole, "text", SLICE_BYTES):
                 text, found = Words(batch), Counter()
@@ -184,10 +194,11 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5) -> Da
                     found.update(zip(text.lang[at].tolist(), *[text.codes[at + i].tolist() for i in range(size)]))
                 for lang, n in enumerate(np.bincount(text.lang[~text.breaks], minlength=len(text.langs))):
                     found[(lang,)] = int(n)
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([text.langs[k[0]] for k in found], pa.string()),
-                    "phrase": pa.array([" ".join([text.words[c] for c in k[1:]]) for k in found], pa.string()),
-                    "n": pa.array(list(found.values()), pa.int64())})
+                for (lang, *codes), n in found.items():
+                    totals[text.langs[lang], " ".join([text.words[c] for c in codes])] += n
+                if len(totals) > COUNTED_PHRASES:
+                    yield flush()
+        yield flush()
 
     return (texts.mapInArrow(count, "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
