@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import os
+import time
 import zlib
 
 import numpy as np
@@ -46,6 +47,22 @@ def test_conversations_are_read_back(spark, odd_dir):
     assert jobs.conversation_digests(own.limit(0)).count() == 0
 
 
+def test_time_for_long_conversations_is_in_proportion(spark):
+    # Made-up turns, with a byte order mark at the beginning of some.
+    def seconds(n):
+        turns = spark.range(n).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(
+            F.col("id") % 3 == 0, "user").otherwise("assistant").alias("role"), F.concat(F.when(
+                F.col("id") % 7 == 0, "\ufeff").otherwise("é"), F.repeat(F.lit("word "), 20)).alias("text"))
+        start = time.perf_counter()
+        r = jobs.conversation_digests(turns).first()
+        learned = "".join(("\ufeff" if i % 7 == 0 else "é") + "word " * 20 for i in range(n) if i % 3)
+        assert (r["n_turns"], r["loss_sha256"]) == (n, hashlib.sha256(learned.encode()).hexdigest())
+        return time.perf_counter() - start
+
+    seconds(2_000)
+    assert seconds(40_000) < 8 * seconds(10_000) + 2
+
+
 @pytest.mark.parametrize("values", [[], [0], [7], [0, 0, 0], [5, 5, 9, 1000], [0, 1 << 40], list(range(0, 60000, 7))])
 def test_elias_fano(values):
     data = b"xyz" + encode(np.array(values, np.int64)) + b"rest"
