@@ -20,6 +20,7 @@ RUN_WORDS = 25
 PART_WORDS = 6
 LONGEST_PART = 12
 FEW_WORDS = 6
+SECOND_SEED = 1
 
 _WORD = re.compile(r"\S+")
 _CLOSED = re.compile(r"[.!?](?!\S)")
@@ -30,7 +31,7 @@ _STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 def _parts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, the number of words up to the end of each part, and up to each text's end.
 
-    See :func:`sentences` for the parts.
+    A word has two 64-bit hashes, one in each row.  See :func:`sentences` for the parts.
     """
     words, lines, texts_end = [], [], []
     for text in texts:
@@ -40,15 +41,16 @@ def _parts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         texts_end.append(len(words))
     texts_end = np.array(texts_end, np.int64)
     if not words:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), texts_end
+        return np.empty((2, 0), np.uint64), np.empty(0, np.int64), texts_end
     coded = pa.array(words, pa.large_string()).dictionary_encode()
     distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct], np.uint64)[codes]
+    hashes = np.array([[xxhash.xxh3_64_intdigest(w) for w in distinct],
+                       [xxhash.xxh3_64_intdigest(w, SECOND_SEED) for w in distinct]], np.uint64)[:, codes]
     closed = np.array([w[-1] in ".!?" for w in distinct])[codes]
     lines = np.array(lines)
     closed[lines[lines > 0] - 1] = True
-    before = np.where(closed, np.uint64(0), hashes)[:-1]
-    pairs = mix(hashes + _STEP * np.concatenate([np.zeros(1, np.uint64), before]))
+    before = np.where(closed, np.uint64(0), hashes[0])[:-1]
+    pairs = mix(hashes[0] + _STEP * np.concatenate([np.zeros(1, np.uint64), before]))
     ends = np.flatnonzero(closed | (pairs % np.uint64(PART_WORDS) == 0)) + 1
     starts = np.concatenate([[0], ends[:-1]])
     cuts = (ends - starts - 1) // LONGEST_PART
@@ -76,65 +78,74 @@ def count_sentences(text: str) -> int:
     return len(_CLOSED.findall(text)) + sum(line != "" and line[-1] not in ".!?" for line in lines)
 
 
-def runs(counts: list[int], least: int = RUN_WORDS) -> list[tuple[int, int]]:
-    """First and last index of the sliding runs of several consecutive parts.
+def runs(borders: np.ndarray, stops: np.ndarray, least: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """First and last part of the sliding runs of several consecutive parts, in ascending order.
 
-    For every part: the shortest run from it on, and the shortest run up to
-    it, of at least two parts and ``least`` words.  A repeated passage of
-    whole parts with ``2 * least`` words is therefore covered completely.
+    Part ``k`` has the words from ``borders[k]`` to ``borders[k + 1]``; text
+    ``t`` ends before part ``stops[t]``.  For every part: the shortest run from
+    it on, and the shortest run up to it, of at least two parts and ``least``
+    words, inside its text.  A repeated passage of whole parts with
+    ``2 * least`` words is therefore covered completely.
     """
-    total = [0]
-    for n in counts:
-        total.append(total[-1] + n)
-    found, last, first = set(), 1, 0
-    for i in range(len(counts)):
-        last = max(last, i + 1)
-        while last < len(counts) and total[last + 1] - total[i] < least:
-            last += 1
-        if last < len(counts):
-            found.add((i, last))
-        while first + 1 < i and total[i + 1] - total[first + 1] >= least:
-            first += 1
-        if first < i and total[i + 1] - total[first] >= least:
-            found.add((first, i))
-    return sorted(found)
+    part = np.arange(len(borders) - 1)
+    text = np.searchsorted(stops, part, "right")
+    begin, end = np.concatenate([[0], stops])[text], np.asarray(stops)[text]
+    last = np.maximum(np.searchsorted(borders, borders[:-1] + least) - 1, part + 1)
+    first = np.minimum(np.searchsorted(borders, borders[1:] - least, "right") - 1, part - 1)
+    onward, upward = last < end, first >= begin
+    upward &= last[np.maximum(first, 0)] != part  # else it is a run from that part on
+    found = np.concatenate([part[onward], first[upward]]), np.concatenate([last[onward], part[upward]])
+    order = np.lexsort(found[::-1])
+    return found[0][order], found[1][order]
+
+
+def _again(marks: np.ndarray, texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which runs begin after the end of the first run of their text with the same hashes."""
+    order = np.argsort(marks[0], kind="stable")  # runs with one hash stay in their order, text by text
+    same = (np.diff(marks[0][order].view(np.int64)) == 0) & (np.diff(texts[order]) == 0)
+    leader = order[np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, np.arange(len(order))))]
+    again = np.zeros(len(order), bool)
+    again[order] = (first[order] > last[leader]) & (marks[1][order] == marks[1][leader])
+    return again
 
 
 def _spans(docs: DataFrame, least: int) -> DataFrame:
-    """doc_id, span (hash), first, last and again (repeats an earlier run of its own document)."""
+    """doc_id, span and check (two hashes), first, last and again (repeats an earlier run of its own document)."""
+    names = ["doc_id", "span", "check", "first", "last", "again"]
+
     def spans(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
-                rows = []
                 hashes, ends, texts_end = _parts([t or "" for t in batch.column("text").to_pylist()])
-                powers = np.cumprod(np.full(len(hashes) + 1, _STEP))
-                back = np.cumprod(np.full(len(hashes) + 1, _STEP_BACK))
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
+                if not len(ends):
+                    continue
+                powers = np.cumprod(np.full(len(hashes[0]) + 1, _STEP))
+                back = np.cumprod(np.full(len(hashes[0]) + 1, _STEP_BACK))
                 borders = np.concatenate([[0], ends])
                 stops = np.searchsorted(borders, texts_end)
-                for doc, a, b in zip(batch.column("doc_id").to_pylist(), [0, *stops], stops):
-                    found = runs(np.diff(borders[a:b + 1]).tolist(), least)
-                    if found:
-                        first, last = np.array(found).T + a
-                        start = borders[first]
-                        marks = mix((sums[borders[last + 1]] - sums[start]) * back[start]).view(np.int64).tolist()
-                        seen: dict[int, int] = {}
-                        rows += [(doc, span, i, j, i > seen.setdefault(span, j)) for span, (i, j) in zip(marks, found)]
-                columns = list(zip(*rows)) or [()] * 5
+                first, last = runs(borders, stops, least)
+                start, marks = borders[first], []
+                for row in hashes:
+                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(row * powers[:-1])])
+                    marks.append(mix((sums[borders[last + 1]] - sums[start]) * back[start]))
+                text = np.searchsorted(stops, first, "right")
+                again = _again(np.array(marks), text, first, last)
+                begin = np.concatenate([[0], stops])[text]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()))],
-                    names=["doc_id", "span", "first", "last", "again"])
+                    [batch.column("doc_id").take(pa.array(text)), *(pa.array(m.view(np.int64)) for m in marks),
+                     pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32)), pa.array(again)],
+                    names=names)
 
     return docs.filter("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        spans, "doc_id long, span long, first int, last int, again boolean")
+        spans, "doc_id long, span long, check long, first int, last int, again boolean")
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> DataFrame:
     """The documents without the parts of sentences that lie in a repeated run, but for its first occurrence.
 
     Every run of several consecutive parts (see :func:`sentences` and
-    :func:`runs`) is hashed and compared with all runs of all documents.  So a
+    :func:`runs`) is hashed to 128 bits and compared with all runs of all documents.  So a
     passage may begin and end inside a sentence; a few words at such an edge,
     less than a part, stay.  So does what a sentence shares by chance with
     another one beside the passage: a sentence that would lose fewer than
@@ -154,10 +165,10 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> Dat
     scratch = Scratch(docs.sparkSession, "repeats")
     spans = _spans(docs, least_words)
     owners = scratch.save(
-        spans.groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
+        spans.groupBy("span", "check").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
         .filter("owner < other").drop("other"), "owners")
     covered = scratch.save(
-        spans.join(owners, "span", "left").filter("again or doc_id > owner")
+        spans.join(owners, ["span", "check"], "left").filter("again or doc_id > owner")
         .groupBy(F.col("doc_id").alias("__doc"))
         .agg(F.collect_set(F.struct("first", "last")).alias("__covered")), "covered")
     schema = docs.drop("n_sentences", "n_removed").schema.add(

@@ -297,14 +297,50 @@ def test_components(spark):
 
 def test_runs_cover_every_long_passage():
     rng = np.random.default_rng(3)
+
+    def found(*texts):
+        first, last = runs(np.cumsum([0, *itertools.chain(*texts)]), np.cumsum([len(t) for t in texts]))
+        return list(zip(first.tolist(), last.tolist()))
+
     for _ in range(200):
         counts = rng.integers(1, 26, 30).tolist()
+        want = set()
+        for i in range(30):
+            onward = next((k for k in range(i + 1, 30) if sum(counts[i:k + 1]) >= 25), None)
+            upward = next((k for k in range(i - 1, -1, -1) if sum(counts[k:i + 1]) >= 25), None)
+            want |= {(i, onward)} if onward is not None else set()
+            want |= {(upward, i)} if upward is not None else set()
+        assert found(counts) == sorted(want)
+        assert found([30], [], counts, [9, 9]) == [(i + 1, j + 1) for i, j in sorted(want)]
         a = int(rng.integers(0, 20))
         b = next((k for k in range(a + 1, 30) if sum(counts[a:k + 1]) >= 50), None)
         if b is not None:
-            inside = [r for r in runs(counts) if r[0] >= a and r[1] <= b]
+            inside = [r for r in found(counts) if r[0] >= a and r[1] <= b]
             assert {k for r in inside for k in range(r[0], r[1] + 1)} == set(range(a, b + 1))
-    assert runs([]) == [] and runs([40]) == [] and runs([5, 5]) == []
+    assert found([]) == [] and found([40]) == [] and found([5, 5]) == []
+
+
+def test_repeated_passages_equal_a_plain_comparison_of_words(spark, sf001):
+    texts = {d: t or "" for d, t in text_of(sf001, spark).items()}
+    parts = {d: sentences(t) for d, t in texts.items()}
+    seen, gone = {}, {d: set() for d in texts}
+    for doc in sorted(texts):
+        words, sizes = texts[doc].split(), [n for *_, n in parts[doc]]
+        at = [0, *itertools.accumulate(sizes)]
+        first, last = runs(np.array(at), np.array([len(sizes)]))
+        for i, j in zip(first.tolist(), last.tolist()):
+            owner, end = seen.setdefault(tuple(words[at[i]:at[j + 1]]), (doc, j))
+            if owner != doc or i > end:
+                gone[doc] |= set(range(i, j + 1))
+    for r in jobs.shorten_repeats(spark, sf001).collect():
+        doc = r["doc_id"]
+        left = r["text"].split() if r["text"] else []
+        covered = sum(parts[doc][k][2] for k in gone[doc])
+        # A sentence that would lose fewer than six words stays whole.
+        assert len(texts[doc].split()) - covered <= len(left) <= len(texts[doc].split()) - covered + 5 * r["n_sentences"]
+        assert (len(left) == len(texts[doc].split())) == (r["n_removed"] == 0)
+        if not gone[doc]:
+            assert r["text"] == texts[doc] or not r["text"]
 
 
 def test_repeated_passages_stay_in_one_document(spark):
