@@ -68,18 +68,43 @@ KNOWN_TEXTS = [
     *((path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))),
 ]
 
-# Spellings that count as one; the second is the canonical one.  Texts are lower-case by then.
-SPELLINGS = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
+KNOWN_TEXTS += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in KNOWN_TEXTS)]
+
+# Spellings that count as one; the second is the canonical one.  Texts are lower-case, and without signs and
+# line breaks, by then.
+SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
              ("merchantibility", "merchantability"), ("copyright owner", "copyright holder"),
              ("gnu gpl", "gnu general public license"), ("creative commons attribution", "cc by")]
 
+# What may stand at the beginning of a copyright notice; licence texts also begin lines with "copyright notice".
+_SIGNS = r"[^\p{L}\n]*"
+_NOTICE_LINE = rf"(?im)^{_SIGNS}(?:copyright\b{_SIGNS}(?:\(c\)|©|\d{{4}}|[<\[{{]).*|\(c\){_SIGNS}\d{{4}}.*|©.*)$"
+_NOTICE_START = rf"(?i)^{_SIGNS}(?:copyright\b|\(c\){_SIGNS}\d{{4}}|©)"
+
 
 def canonical(text: Column) -> Column:
-    """Lower case, one spelling, no copyright lines, and one space for each run of signs and white space."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©).*$", " ")
+    """Lower case, one spelling, and one space for each run of signs and white space."""
+    text = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for other, usual in SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(usual))
-    return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return text
+
+
+def forms(text: Column) -> list[Column]:
+    """The digests of a text as it is, without the lines of its copyright notices, and without their paragraphs.
+
+    Notices differ in every copy of a licence.  One may stand right above the
+    licence, so that only its line may go; or the text was wrapped anew, so that
+    only paragraphs still begin where they did.  The last two digests are null
+    for a text without a notice.
+    """
+    def digest(words: Column) -> Column:
+        return F.when(words != "", F.sha2(words, 256))
+
+    noticed = text.rlike(r"(?i)copyright|\(c\)|©")
+    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: ~p.rlike(_NOTICE_START))
+    return [digest(canonical(text)), F.when(noticed, digest(canonical(F.regexp_replace(text, _NOTICE_LINE, " ")))),
+            F.when(noticed, digest(canonical(F.array_join(paragraphs, " "))))]
 
 
 def license_scan(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -88,23 +113,30 @@ def license_scan(docs: DataFrame, known: list[tuple[str, str]] | None = None) ->
     ``license`` is set if the document as a whole is a known text, ``notices``
     lists the licences that a line of it states, each once and sorted.  Both
     compare digests of canonical texts (see :func:`canonical`), so a changed
-    word is no match.  ``known`` lists (identifier, text); no two of its texts
-    may have one canonical form.  Null, empty and unknown texts give null and
+    word is no match, but line breaks, signs and copyright notices may differ
+    (see :func:`forms`).  ``known`` lists (identifier, text); of texts with one
+    canonical form the first counts.  Null, empty and unknown texts give null and
     an empty list.  Rows are neither merged nor dropped.
 
-    Whole texts meet the known digests in a broadcast hash join; the known
+    Whole texts meet the known digests in broadcast hash joins; the known
     list is short and fixed.  Lines are looked up in the same list inside
     the row, so no line leaves its document.
     """
     known = known or KNOWN_TEXTS
     # Worked out once, so that no plan holds the long texts.
-    found = docs.sparkSession.range(1).select(F.array(*[F.sha2(canonical(F.lit(text)), 256) for _, text in known])).first()[0]
-    known = [(name, F.lit(digest)) for (name, _), digest in zip(known, found)]
-    listed = F.create_map(*[c for name, digest in known for c in (digest, F.lit(name))])
-    digests = docs.sparkSession.range(1).select(F.explode(listed).alias("digest", "license"))
+    found = docs.sparkSession.range(1).select(F.array(*[F.array(*forms(F.lit(text))) for _, text in known])).first()[0]
+    names = {}
+    for (name, _), digests in zip(known, found):
+        for digest in digests:
+            if digest:
+                names.setdefault(digest, name)
+    listed = F.create_map(*[F.lit(c) for pair in names.items() for c in pair])
     lines = F.transform(F.split("text", "\n"), lambda line: F.sha2(canonical(line), 256))
-    found = F.array_intersect(lines, F.array(*[digest for _, digest in known]))
-    notices = F.array_sort(F.array_distinct(F.transform(found, lambda d: F.try_element_at(listed, d))))
-    return (docs.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest"),
-                        F.coalesce(notices, F.array().cast("array<string>")).alias("notices"))
-            .join(F.broadcast(digests), "digest", "left").select("doc_id", "license", "notices"))
+    stated = F.array_intersect(lines, F.array(*map(F.lit, names)))
+    notices = F.array_sort(F.array_distinct(F.transform(stated, lambda d: F.try_element_at(listed, d))))
+    scanned = docs.select("doc_id", *(form.alias(f"form_{i}") for i, form in enumerate(forms(F.col("text")))),
+                          F.coalesce(notices, F.array().cast("array<string>")).alias("notices"))
+    table = docs.sparkSession.range(1).select(F.explode(listed).alias("digest", "name"))
+    for i in range(3):
+        scanned = scanned.join(F.broadcast(table.toDF(f"form_{i}", f"name_{i}")), f"form_{i}", "left")
+    return scanned.select("doc_id", F.coalesce("name_0", "name_1", "name_2").alias("license"), "notices")
