@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -18,7 +19,7 @@ from martcraft.llm.scratch import Scratch
 from martcraft.llm.words import slices
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
+PHRASE_WORDS = (2, 3)
 PREFIXES = range(4, 9)
 
 # Cyrillic and Greek letters that look like Latin ones, the Latin ones below them, and invisible characters.
@@ -31,12 +32,12 @@ _SPACES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def fold(text: str | None) -> str:
-    """Lower-cased text with a space for each ASCII sign, look-alike letters and digit spellings undone."""
+    """Lower-cased text with one space for each run of ASCII signs, look-alike letters and digit spellings undone."""
     text = (text or "").lower()
     if _ODD_LETTER.search(text):
         text = text.translate(_LOOKALIKES)
     text = _DIGIT_IN_WORD.sub(lambda m: _DIGIT_LETTERS[m[0]], text)
-    return f" {text.encode('utf-8', 'replace').translate(_SPACES).decode()} "
+    return f" {' '.join(text.encode('utf-8', 'replace').translate(_SPACES).decode().split())} "
 
 
 def terms(folded: str) -> set[str]:
@@ -52,8 +53,8 @@ def terms(folded: str) -> set[str]:
 class Lexicon:
     """Weighted terms and the curve that turns their sum in a text into a probability.
 
-    A term with weight 0 is an exception: where it matches, the shorter terms
-    that it begins with do not count.
+    A term with weight 0 is an exception, a word or a phrase of several words:
+    where it matches, the terms that begin inside it do not count.
     """
 
     weights: dict[str, float]
@@ -74,9 +75,15 @@ class Lexicon:
             for term, weight in self.weights.items():
                 self._automaton.add_word(term, (len(term), weight))
             self._automaton.make_automaton()
-        found = {}
+        found, phrases = {}, []
         for end, (size, weight) in self._automaton.iter(folded):
             found[end - size] = weight  # a longer term at the same place ends later
+            if not weight:
+                phrases.append((end - size, end))
+        for start, end in phrases:
+            # The last character of a phrase is the space that the next word begins with.
+            for at in range(start + 1, end - 1):
+                found.pop(at, None)
         return found
 
     def features(self, text: str | None) -> tuple[float, float, float, float]:
@@ -90,6 +97,17 @@ class Lexicon:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def phrases_around(folded: str, lexicon: Lexicon) -> set[str]:
+    """All phrases of ``PHRASE_WORDS`` words of a text that have a term of the lexicon in them."""
+    places = [at + 1 for at, weight in lexicon.hits(folded).items() if weight]
+    if not places:
+        return set()
+    words = folded.split()
+    hits = [folded.count(" ", 0, at) for at in places]
+    return {f" {' '.join(words[first:first + n])} " for hit in hits for n in PHRASE_WORDS
+            for first in range(max(0, hit - n + 1), min(hit, len(words) - n) + 1)}
+
+
 def _fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.5) -> list[float]:
     """Logistic regression by Newton steps."""
     b = np.zeros(x.shape[1])
@@ -101,13 +119,13 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.5) -> list[float
     return [float(v) for v in b]
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
-                  max_terms: int = MAX_TERMS) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Lexicon:
     """Learn terms, exceptions and the score curve from labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1).  At most about ``max_examples``
-    labelled documents, chosen by a hash of the id, are learned from; at most
-    ``max_terms`` terms are kept.  Rows without id or label are ignored, and a
+    labelled documents, chosen by a hash of the id, are learned from.  A term must occur in
+    0.3 % of the toxic ones, which bounds the lexicon.  Longer words and phrases around a term
+    that clean examples have more often are exceptions.  Rows without id or label are ignored, and a
     document with several labels is toxic if any says so.  Without a toxic and
     a clean example the lexicon is empty and every score low.
     """
@@ -122,34 +140,39 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     if not toxic or not clean:
         return Lexicon({})
 
-    def count(batches):
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                seen = Counter(), Counter()
-                for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                    seen[label > 0].update(terms(fold(text)))
-                names = list(seen[0].keys() | seen[1].keys())
-                yield pa.RecordBatch.from_pydict({
-                    "term": pa.array(names, pa.string()), "toxic": pa.array([seen[1][t] for t in names], pa.int64()),
-                    "clean": pa.array([seen[0][t] for t in names], pa.int64())})
+    def counted(found: Callable[[str], set[str]]) -> DataFrame:
+        """How many toxic and clean examples have each string that ``found`` sees in a folded text, and its weight."""
+        def count(batches):
+            for whole in batches:
+                for batch in slices(whole, "text"):
+                    seen = Counter(), Counter()
+                    for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                        seen[label > 0].update(found(fold(text)))
+                    names = list(seen[0].keys() | seen[1].keys())
+                    yield pa.RecordBatch.from_pydict({
+                        "term": pa.array(names, pa.string()), "toxic": pa.array([seen[1][t] for t in names], pa.int64()),
+                        "clean": pa.array([seen[0][t] for t in names], pa.int64())})
+
+        return scratch.save(
+            examples.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+            .filter(F.col("toxic") + F.col("clean") >= 3).withColumn("weight", weight), "terms")
 
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    counts = scratch.save(
-        examples.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter(F.col("toxic") + F.col("clean") >= 3).withColumn("weight", weight), "terms")
+    counts = counted(terms)
     least = max(3, round(0.003 * toxic))
-    lexicon = (counts.filter((F.col("toxic") >= least) & (F.col("weight") > 2.5))
-               .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").limit(max_terms))
+    lexicon = counts.filter((F.col("toxic") >= least) & (F.col("weight") > 2.5))
     weights = {r["term"]: r["weight"] for r in lexicon.collect()}
     # A clean longer word under a toxic beginning is an exception.
     begins = F.explode(F.transform(F.sequence(F.lit(PREFIXES[0] + 1), F.lit(PREFIXES[-1] + 1)),
                                    lambda k: F.substring("term", F.lit(1), k)))
     exceptions = (counts.filter((F.col("weight") < 0) & (F.col("clean") >= 3)).select("term", "clean", begins.alias("begin"))
                   .filter("begin != term").join(lexicon.select(F.col("term").alias("begin")), "begin", "left_semi")
-                  .select("term", "clean").distinct().orderBy(F.desc("clean"), "term").limit(max_terms))
+                  .select("term").distinct())
     weights |= {r["term"]: 0.0 for r in exceptions.collect()}
-    found = Lexicon(weights)
+    single = Lexicon(weights)
+    phrases = counted(lambda folded: phrases_around(folded, single)).filter("weight < 0 and clean >= 3")
+    found = Lexicon(weights | {r["term"]: 0.0 for r in phrases.select("term").collect()})
 
     def measure(batches):
         for whole in batches:

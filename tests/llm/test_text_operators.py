@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -23,7 +24,7 @@ from martcraft.llm.quality import binomial_tail, certified_cutoffs, text_measure
 from martcraft.llm.repeats import drop_repeated_passages, runs, sentences
 from martcraft.llm.scratch import Scratch
 from martcraft.llm.tokens import WordTokenizer
-from martcraft.llm.toxicity import Lexicon, drop_toxic, fold, learn_lexicon, toxicity_scores
+from martcraft.llm.toxicity import Lexicon, drop_toxic, fold, learn_lexicon, phrases_around, toxicity_scores
 from martcraft.llm.words import split_words
 
 # Made-up texts: prose, white space of all kinds, signs, other scripts, special token strings, null and empty.
@@ -391,7 +392,7 @@ def test_lexicon_takes_the_longest_term():
     assert sum(lexicon.hits(fold("bad, badly badger worse worsen")).values()) == 7.0
 
 
-def test_toxicity_is_learned_from_labels(spark, sf001):
+def test_toxicity_is_learned_from_labels(spark):
     # Made-up insults in made-up texts.
     texts = [f"some plain words number {i} and {'a zorgling here' if i % 4 == 0 else 'nothing else'}" for i in range(200)]
     docs = documents(spark, [*texts, None, "", "a zorgl1ng there"], score=["s"] * 203)
@@ -403,10 +404,28 @@ def test_toxicity_is_learned_from_labels(spark, sf001):
     assert drop_toxic(docs, lexicon).count() == 152
     assert learn_lexicon(docs, labels.filter("toxic = 0")).weights == {}
     assert toxicity_scores(docs.limit(0), Lexicon({})).count() == 0
-    held = [r for r in jobs.score_toxicity(spark, sf001).collect() if r["held_out"]]
-    labelled = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
-    right = [(r["predicted"] == labelled[r["doc_id"]]) for r in held if r["doc_id"] in labelled]
-    assert sum(right) >= 0.9 * len(right)
+
+
+def test_exception_phrases_are_learned(spark):
+    # Made-up texts: a made-up insult that is harmless after one other word.
+    texts = [f"some words {i} " + ("you zorgling there" if i % 2 == 0 else "blue zorgling" if i % 40 == 1 else "nothing")
+             for i in range(400)]
+    docs = documents(spark, texts)
+    lexicon = learn_lexicon(docs, docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic")))
+    assert lexicon.weights[" zorgling "] > 2.5 and lexicon.weights[" blue zorgling "] == 0
+    assert lexicon.hits(fold("Blue zorgling!")).keys() <= {-1}
+    assert phrases_around(fold("a b zorgling"), lexicon) == {" b zorgling ", " a b zorgling "}
+
+
+def test_toxicity_of_held_out_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    held = [(r["score"], labels[r["doc_id"]], r["predicted"]) for r in jobs.score_toxicity(spark, folder).collect()
+            if r["held_out"] and labels.get(r["doc_id"]) is not None]
+    toxic, clean = ([h for h in held if h[1] == label] for label in (1, 0))
+    above = np.mean([(t[0] > c[0]) + (t[0] == c[0]) / 2 for t in toxic for c in clean])
+    recall, alarms = (np.mean([h[2] for h in side]) for side in (toxic, clean))
+    assert above >= 0.95 and recall >= 0.9 and alarms <= 0.01, (above, recall, alarms)
 
 
 def test_license_texts_and_notices(spark):
@@ -436,3 +455,21 @@ def test_whole_texts_of_common_licenses(spark):
 def test_every_known_license_text_is_recognised(spark):
     got = license_scan(documents(spark, [t for _, t in KNOWN_TEXTS])).orderBy("doc_id").collect()
     assert [r["license"] for r in got] == [name for name, _ in KNOWN_TEXTS]
+
+
+def test_licenses_are_recognised_at_any_line_width(spark):
+    # Made-up copyright holders.
+    known = [(name, t) for name, t in KNOWN_TEXTS if len(t) > 300]
+    texts = []
+    for width in (40, 60, 72, 79, 100, 10_000):
+        for _, text in known:
+            paragraphs = re.split(r"\n[ \t]*\n", text)
+            texts.append("\n\n".join(textwrap.fill(p, width, break_on_hyphens=False, break_long_words=False) for p in paragraphs))
+    own = "Copyright (c) 2019-2021 Some Body <some@example.org>\nCopyright 2022 The Others and their\nfriends. All rights reserved."
+    texts += [f"{own}\n\n{t}" for t in texts[:len(known)]] + [f"© 2020 Some Body\n{t}" for _, t in known]
+    texts += [" ".join(t.split()) for _, t in known]
+    got = [r["license"] for r in license_scan(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [name for name, _ in known] * (len(texts) // len(known))
+    odd = ["Copyright 2020 Some Body", "# SPDX-License-Identifier: MIT\nimport this", "Copyright 2020 Some Body\n" + "word word\n" * 200_000]
+    got = license_scan(documents(spark, odd)).orderBy("doc_id").collect()
+    assert [(r["license"], r["notices"]) for r in got] == [(None, []), (None, ["MIT"]), (None, [])]
