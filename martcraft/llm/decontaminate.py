@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -14,7 +14,7 @@ from martcraft.llm.scratch import Scratch
 from martcraft.llm.words import slices, split_words
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 2 << 20  # the index takes about 90 times that much memory
 
 
 class WordSearch:
@@ -25,18 +25,18 @@ class WordSearch:
     block ends some pattern, only the patterns of its bucket are compared.
     """
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]], length: int):
+    def __init__(self, patterns: dict[tuple[bytes, ...], Set[str]], length: int):
         self.length, self.block = length, min(2, length)
         self.skip = length - self.block + 1
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = {}
+        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], Set[str]]] = {}
         for words, items in patterns.items():
             for end in range(self.block, length + 1):
                 block = words[end - self.block:end]
                 self.shift[block] = min(self.shift.get(block, self.skip), length - end)
             self.buckets.setdefault(words[-self.block:], {})[words] = items
 
-    def find(self, words: list[bytes]) -> Iterable[tuple[int, set[str]]]:
+    def find(self, words: list[bytes]) -> Iterable[tuple[int, Set[str]]]:
         """Start of each occurrence and the items that have the pattern."""
         end, size, block = self.length, len(words), self.block
         shift, skip = self.shift.get, self.skip
@@ -53,13 +53,19 @@ class WordSearch:
 
 def build_search(items: Iterable[tuple[object, str | None]], window: int = WINDOW_WORDS) -> list[WordSearch]:
     """One search for each pattern length: all windows of the items, and whole items that are shorter."""
-    patterns: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
+    patterns: dict[int, dict[tuple[bytes, ...], Set[str]]] = {}
+    same: dict[bytes, bytes] = {}
     for item, text in items:
-        words = split_words(text)
+        words = [same.setdefault(word, word) for word in split_words(text)]
+        own = frozenset(["" if item is None else str(item)])
         size = min(window, len(words))
         for k in range(len(words) - size + 1 if size else 0):
-            patterns.setdefault(size, {}).setdefault(tuple(words[k:k + size]), set()).add(
-                "" if item is None else str(item))
+            found = patterns.setdefault(size, {})
+            passage = tuple(words[k:k + size])
+            known = found.setdefault(passage, own)
+            if known is not own:  # several items have it
+                found[passage] = known = known if isinstance(known, set) else set(known)
+                known |= own
     return [WordSearch(p, size) for size, p in sorted(patterns.items())]
 
 
