@@ -34,8 +34,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return jobs.packed_documents(docs)
+    """Pack the token ids of what is left into training sequences."""
+    return jobs.packed_documents(docs, with_ids=True)
 
 
 STAGES = [

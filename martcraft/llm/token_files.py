@@ -71,6 +71,20 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     write_files(ordered.mapInArrow(build, "file binary"), "file", path, TRAILER)
 
 
+def token_ids(data: bytes, place: int) -> tuple[int | None, np.ndarray]:
+    """The doc_id and ids of one document of a file's content, by its place from 0.
+
+    Only this document's bounds and ids are decoded.
+    """
+    *_, n, nameless, width = struct.unpack_from(FOOTER, data, len(data) - len(TRAILER) - FOOTER_BYTES)
+    names = EliasFano(data, n * width)
+    bounds = EliasFano(data, names.end)
+    if not 0 <= place < len(bounds) - 1:
+        raise IndexError(place)
+    first, end = bounds[place], bounds[place + 1]
+    return (None if place < nameless else names[place - nameless]), np.frombuffer(data, f"<u{width}", end - first, first * width)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder of token files: doc_id, start, n_tokens, ids.
 

@@ -18,7 +18,7 @@ from martcraft.llm import jobs
 from martcraft.llm.binary_files import read_files
 from martcraft.llm.elias_fano import EliasFano, encode
 from martcraft.llm.scratch import Scratch
-from martcraft.llm.token_files import read_token_files, write_token_files
+from martcraft.llm.token_files import read_token_files, token_ids, write_token_files
 from martcraft.llm.warc import Archive, read_archives, write_archives
 
 
@@ -98,6 +98,13 @@ def test_token_files_hold_all_documents_in_order(spark, odd_dir):
 
     assert sorted((r["doc_id"] or -1, zlib.crc32(r["ids"])) for r in got) == sorted(
         (r["doc_id"] or -1, crc(r["text"])) for r in docs.collect())
+    one = bytes(read_files(spark, folder).first()["content"])
+    known = {(r["doc_id"], bytes(r["ids"])) for r in got}
+    for place in (0, 1, 5):
+        name, found = token_ids(one, place)
+        assert (name, found.astype("<u4").tobytes()) in known
+    with pytest.raises(IndexError):
+        token_ids(one, 1 << 30)
     empty = Scratch(spark, "test-tokens").path("none")
     write_token_files(docs.limit(0), path, empty)
     assert read_token_files(spark, empty).count() == 0
@@ -137,6 +144,8 @@ def test_archives_hold_all_pages(spark, odd_dir):
 
 
 def test_pipeline_packs_what_its_stages_keep(spark, odd_dir):
+    from tokenizers import Tokenizer
+
     import corpus_pipeline
 
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
@@ -146,5 +155,18 @@ def test_pipeline_packs_what_its_stages_keep(spark, odd_dir):
         assert kept.columns == docs.columns and 0 < kept.count() <= now.count(), name
         assert kept.exceptAll(now).count() or now.exceptAll(kept).count(), name
         now = kept
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, odd_dir).select("doc_id").collect()} == {
-        r["doc_id"] for r in now.select("doc_id").collect()}
+    packed = corpus_pipeline.run(spark, odd_dir).collect()
+    kept = {r["doc_id"]: r["text"] or "" for r in now.collect()}
+    assert {r["doc_id"] for r in packed} == kept.keys()
+
+    # A sequence is read back to its documents: the end id, 0, closes each.
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = {r["doc_id"] for r in packed if r["piece"] == 0} - {r["doc_id"] for r in packed if r["piece"] > 0}
+    sequence = max({r["sequence_id"] for r in packed if r["doc_id"] in whole})
+    pieces = sorted((r for r in packed if r["sequence_id"] == sequence), key=lambda r: r["offset"])
+    ids = np.frombuffer(b"".join(bytes(r["ids"]) for r in pieces), "<u4")
+    assert len(ids) == sum(r["length"] for r in pieces) <= 2048
+    for r in pieces:
+        if r["doc_id"] in whole:
+            own = ids[r["offset"]:r["offset"] + r["length"]].tolist()
+            assert own == [*tokenizer.encode(kept[r["doc_id"]], add_special_tokens=False).ids, 0]
