@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martcraft.graph import CLEANED_TABLES, TableGraph
 from martcraft.operators.catalogue import with_product_attributes
-from martcraft.plans import analytics, insights, profiling, quality, refresh, releases, reports
+from martcraft.plans import analytics, deliveries, insights, profiling, quality, refresh, releases, reports
 from martcraft.plans.contracts import TABLE_CONTRACTS
 from martcraft.sources.object_store import read_from_object_store
 from martcraft.sources.schemas import RAW_SOURCES, SOURCE_SCHEMAS
@@ -386,6 +386,22 @@ def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_alerts(_unguarded(spark, source_dir))
 
 
+# --- deliveries and price matching --------------------------------------------------------
+
+def sale_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.sale_corrections(_graph(spark, source_dir).raw("shop_sales"))
+
+
+def delivery_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _graph(spark, source_dir)
+    return deliveries.delivery_monitor(g.raw("shop_sales"), g.raw("shop_products"), g.raw("shop_customers"))
+
+
+def price_match_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _graph(spark, source_dir)
+    return deliveries.price_match_plan(g.clean_products, g.clean_competitor_prices, g.priced_sales)
+
+
 # --- jobs that write tables ---------------------------------------------------------------
 
 def ingest_sources(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
