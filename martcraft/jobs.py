@@ -45,6 +45,8 @@ BOARD_FILTERS = {"sale_date": (dt.date(2025, 12, 1), dt.date(2025, 12, 31)),
 FACET_FIELD = "category"
 # First day of the sales forecast, the day after the delivered sales end.
 FORECAST_START = dt.date(2026, 1, 1)
+# Sales from this day on do not count for offers, so they show how good the offers are.
+OFFERS_FROM = dt.date(2025, 12, 1)
 # Default dimensions of the generic sales breakdown.
 BREAKDOWN_DIMENSIONS = ("segment", "channel")
 
@@ -402,6 +404,11 @@ def price_match_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.price_match_plan(g.clean_products, g.clean_competitor_prices, g.priced_sales)
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, before: dt.date = OFFERS_FROM) -> DataFrame:
+    g = _graph(spark, source_dir)
+    return insights.product_recommendations(g.clean_customers, g.clean_products, g.priced_sales, before)
+
+
 # --- jobs that write tables ---------------------------------------------------------------
 
 def ingest_sources(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -66,6 +66,19 @@ SELECT product_a, product_b, common_buyers, x.buyers AS buyers_a, y.buyers AS bu
 FROM pairs JOIN buyers x ON x.product_id = product_a JOIN buyers y ON y.product_id = product_b, n
 WHERE common_buyers * 100 >= n"""
 
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH {MART_CTES}, bought AS (
+    SELECT DISTINCT customer_id, product_id FROM clean_sales WHERE sale_date < DATE '2025-12-01'
+), buyers AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY product_id
+), offers AS (
+    SELECT c.customer_id, p.product_id, CAST(row_number() OVER (
+               PARTITION BY c.customer_id ORDER BY coalesce(n.buyers, 0) DESC, p.product_id) AS INTEGER) AS position
+    FROM clean_customers c CROSS JOIN clean_products p LEFT JOIN buyers n ON n.product_id = p.product_id
+    WHERE c.customer_id <> 'cus_000000000' AND NOT EXISTS (
+        SELECT 1 FROM bought b WHERE b.customer_id = c.customer_id AND b.product_id = p.product_id)
+)
+SELECT customer_id, position, product_id FROM offers WHERE position <= 5"""
+
 SALES_METRIC_CUBE_SQL = f"""
 WITH {MART_CTES}, lines AS (
     SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, channel, region, category, quantity, revenue,

@@ -12,7 +12,7 @@ from martcraft.plans import insights, insights_sql
 
 
 @pytest.mark.parametrize("name", ["customer_facet_counts", "pricing_facet_counts", "competitor_comparison",
-                                  "segment_entry_dates", "products_bought_together"])
+                                  "segment_entry_dates", "products_bought_together", "product_recommendations"])
 def test_analysis_matches_sql(spark, sf001, against_sql, name):
     against_sql(getattr(jobs, name)(spark, sf001), getattr(insights_sql, f"{name.upper()}_SQL"), sf001)
 
