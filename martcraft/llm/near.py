@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.llm.components import components
@@ -15,6 +15,7 @@ from martcraft.llm.words import mix, shingles, slices, word_hashes
 TREES = 16
 LABEL_LENGTH = 12
 BLOCK_TEXTS = 500
+BLOCK_BYTES = 16 * 1024 * 1024
 COLUMNS_AT_ONCE = 4096
 
 
@@ -30,8 +31,13 @@ def matched_prefix(similarity: float, recall: float, trees: int = TREES, longest
     return length
 
 
+def _version() -> Column:
+    """Tells apart the texts of rows that share a doc_id."""
+    return F.xxhash64("text")
+
+
 def _signatures(docs: DataFrame, size: int, prefix: int) -> DataFrame:
-    """doc_id, same (two hashes that equal shingle lists share), nodes (one trie node per tree)."""
+    """doc_id, version and bytes of the text, same (two hashes that equal shingle lists share), nodes (one per tree)."""
     keys = mix(np.arange(1, TREES * prefix + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches):
@@ -56,11 +62,12 @@ def _signatures(docs: DataFrame, size: int, prefix: int) -> DataFrame:
                     lambda x: pa.nulls(batch.num_rows, pa.int64()))
                 lists = pa.array([None if r < 0 else nodes[r].view(np.int64) for r in row], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pick(same[0]), pick(same[1]), lists],
-                    names=["doc_id", "same_1", "same_2", "nodes"])
+                    [*(batch.column(c) for c in ("doc_id", "version", "bytes")), pick(same[0]), pick(same[1]), lists],
+                    names=["doc_id", "version", "bytes", "same_1", "same_2", "nodes"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, same_1 long, same_2 long, nodes array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"),
+                       F.octet_length("text").cast("long").alias("bytes"), "text").mapInArrow(
+        sign, "doc_id long, version long, bytes long, same_1 long, same_2 long, nodes array<long>")
 
 
 def _linked(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -119,71 +126,89 @@ def _compare(similarity: float, size: int):
     return compare
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
-                    recall: float = 0.998) -> DataFrame:
-    """Classes of texts whose sets of word shingles have a Jaccard similarity of ``similarity`` or more.
-
-    One row per document: doc_id, class_id (the least doc_id of all documents
-    that it is linked to, directly or through others) and n_links (other
-    documents at least that similar, copies included).  Words are lower-cased
-    runs of letters and digits; a text of fewer than ``shingle_words`` words is
-    one shingle.  Texts without words, null ones included, have no links and
-    are a class each; so are documents without an id if nothing resembles them.
+def _classes(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, recall: float = 0.998) -> DataFrame:
+    """doc_id, version, head (doc_id and version of the first text of the class) and n_links of every row.
 
-    1. Equal texts are folded to one first, by a map-side aggregate, so a text
-       that fills a third of the table costs no more than any other.
-    2. Each of ``TREES`` trees labels a text with MinHash values.  Texts under
-       one trie node, that is with a common label prefix, are candidates; see
-       :func:`matched_prefix`.  A node links its texts to its least one, not
-       all to each other.
-    3. Candidates that hang together form a cluster.  Clusters are cut into
-       blocks, and each two blocks are compared exactly in one task.  Pairs are
-       counted there and never become rows.
+    A text without words has no head.  See :func:`near_duplicates`.
     """
     scratch = Scratch(docs.sparkSession, "near")
     prefix = matched_prefix(similarity, recall)
     signed = scratch.save(_signatures(docs, shingle_words, prefix), "signed")
     texts = scratch.save(
         signed.filter("same_1 is not null and doc_id is not null").groupBy("same_1", "same_2")
-        .agg(F.min("doc_id").alias("key"), F.count("*").alias("copies"), F.min("nodes").alias("nodes")), "texts")
+        .agg(F.min(F.struct("doc_id", "version", "bytes", "nodes")).alias("first"), F.count("*").alias("copies"))
+        .select("same_1", "same_2", "copies", "first.*", F.monotonically_increasing_id().alias("key")), "texts")
     under = texts.select("key", F.posexplode("nodes").alias("tree", "node"))
     crowded = scratch.save(under.groupBy("tree", "node").agg(F.min("key").alias("b"), F.count("*").alias("n"))
                            .filter("n > 1").drop("n"), "crowded")
     clusters = scratch.save(components(
-        under.join(crowded, ["tree", "node"]).select(F.col("key").alias("a"), "b"), scratch), "clusters")
+        under.join(crowded, ["tree", "node"]).select(F.col("key").alias("a"), "b"), scratch)
+        .withColumnRenamed("node", "key").join(texts.select("key", "copies", "doc_id", "version", "bytes"), "key"), "clusters")
 
-    blocks = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    members = (clusters.join(blocks, "root").withColumnRenamed("node", "key")
-               .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-               .join(texts.select("key", "copies", "same_1", "same_2"), "key"))
+    blocks = clusters.groupBy("root").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    members = clusters.drop("bytes").join(blocks, "root").withColumn(
+        "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     # The merge join deals texts by document, as the removal of repeated rows needs, whatever the size.
-    bodies = (docs.select(F.col("doc_id").cast("long").alias("key"), "text")
-              .join(scratch.save(members, "members").hint("merge"), "key").dropDuplicates(["key"]))
+    row = ["doc_id", "version"]
+    bodies = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), "text")
+              .join(scratch.save(members, "members").hint("merge"), row).dropDuplicates(row))
     dealt = bodies.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "root", "key", "copies", "block", "text", F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"))
     compared = scratch.save(dealt.groupBy("root", "low", "high").applyInArrow(
         _compare(similarity, shingle_words), "key long, links long, least long"), "compared")
 
-    classes = components(compared.select(F.col("key").alias("a"), F.col("least").alias("b")), scratch)
+    linked = scratch.save(
+        components(compared.select(F.col("key").alias("a"), F.col("least").alias("b")), scratch)
+        .withColumnRenamed("node", "key").join(texts.select("key", *row), "key"), "linked")
+    heads = scratch.save(linked.groupBy("root").agg(F.min(F.struct(*row)).alias("head")), "heads")
     counts = compared.groupBy("key").agg(F.sum("links").alias("links"))
     found = scratch.save(
-        texts.select("same_1", "same_2", "key", "copies")
-        .join(classes.withColumnRenamed("node", "key"), "key", "left").join(counts, "key", "left")
-        .select("same_1", "same_2", F.coalesce("root", "key").alias("class_id"),
+        texts.select("same_1", "same_2", "key", "copies", F.struct(*row).alias("own"))
+        .join(linked.join(heads, "root").select("key", "head"), "key", "left").join(counts, "key", "left")
+        .select("same_1", "same_2", F.coalesce("head", "own").alias("head"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "found")
-    return signed.join(found, ["same_1", "same_2"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    return signed.join(found, ["same_1", "same_2"], "left").select(*row, "head", "n_links")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
+                    recall: float = 0.998) -> DataFrame:
+    """Classes of texts whose sets of word shingles have a Jaccard similarity of ``similarity`` or more.
+
+    One row per document: doc_id, class_id (the least doc_id of all documents
+    that it is linked to, directly or through others) and n_links (other
+    documents at least that similar, copies included).  Words are lower-cased
+    runs of letters and digits; a text of fewer than ``shingle_words`` words is
+    one shingle.  Texts without words, null ones included, have no links and
+    are a class each; so are documents without an id if nothing resembles them.
+    Rows that share a doc_id but not their text are documents of their own;
+    each gets the class of its text.
+
+    1. Equal texts are folded to one first, by a map-side aggregate, so a text
+       that fills a third of the table costs no more than any other.
+    2. Each of ``TREES`` trees labels a text with MinHash values.  Texts under
+       one trie node, that is with a common label prefix, are candidates; see
+       :func:`matched_prefix`.  A node links its texts to its least one, not
+       all to each other.
+    3. Candidates that hang together form a cluster.  Clusters are cut into
+       blocks of bounded number and size, and each two blocks are compared
+       exactly in one task.  Pairs are counted there and never become rows.
+    """
+    return _classes(docs, similarity, shingle_words, recall).select(
+        "doc_id", F.coalesce("head.doc_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One document of each class of :func:`near_duplicates`, the one with the least doc_id.
 
-    Columns stay as they are.  Documents without an id all stay.  Of several
-    rows with one doc_id one stays.
+    Columns stay as they are.  Documents without an id all stay.  Of repeated
+    rows, with one doc_id and one text, one stays.
     """
-    found = near_duplicates(docs, **settings)
-    kept = (found.filter("doc_id = class_id").select(F.col("doc_id").alias("__kept")).distinct())
-    known = docs.join(kept.hint("merge"), docs["doc_id"] == kept["__kept"]).drop("__kept").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.filter("doc_id is null"))
+    kept = _classes(docs, **settings).filter(
+        "doc_id is not null and (head is null or (doc_id = head.doc_id and version = head.version))").select(
+        F.col("doc_id").alias("__kept"), F.col("version").alias("__version")).distinct()
+    known = docs.withColumn("__text", _version()).join(
+        kept.hint("merge"), (F.col("doc_id") == F.col("__kept")) & (F.col("__text") == F.col("__version")))
+    return known.dropDuplicates(["doc_id", "__text"]).select(*docs.columns).unionByName(docs.filter("doc_id is null"))

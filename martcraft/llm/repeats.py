@@ -99,6 +99,16 @@ def runs(borders: np.ndarray, stops: np.ndarray, least: int = RUN_WORDS) -> tupl
     return found[0][order], found[1][order]
 
 
+def _text_marks(texts: list[str], low_bits: int) -> np.ndarray:
+    """A hash of each text in a positive 32-bit number whose ``low_bits`` are free; it tells apart texts of one doc_id."""
+    return np.array([xxhash.xxh3_64_intdigest(t) >> 33 + low_bits << low_bits for t in texts], np.int64)
+
+
+def _length_bits(least: int) -> int:
+    """Bits that the number of parts of a run of ``least`` words needs."""
+    return max(least, 2).bit_length()
+
+
 def _again(marks: np.ndarray, texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Which runs begin after the end of the first run of their text with the same hashes."""
     order = np.argsort(marks[0], kind="stable")  # runs with one hash stay in their order, text by text
@@ -110,13 +120,19 @@ def _again(marks: np.ndarray, texts: np.ndarray, first: np.ndarray, last: np.nda
 
 
 def _spans(docs: DataFrame, least: int) -> DataFrame:
-    """doc_id, span and check (two hashes), first, last and again (repeats an earlier run of its own document)."""
-    names = ["doc_id", "span", "check", "first", "last", "again"]
+    """doc_id, span and check (two hashes), first, more and again (repeats an earlier run of its own document).
+
+    more: how many parts follow the first one, with the text's mark above it in the same number, as this is the
+    operator's largest table.
+    """
+    names = ["doc_id", "span", "check", "first", "more", "again"]
+    length_bits = _length_bits(least)
 
     def spans(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
-                hashes, ends, texts_end = _parts([t or "" for t in batch.column("text").to_pylist()])
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                hashes, ends, texts_end = _parts(texts)
                 if not len(ends):
                     continue
                 powers = np.cumprod(np.full(len(hashes[0]) + 1, _STEP))
@@ -133,12 +149,13 @@ def _spans(docs: DataFrame, least: int) -> DataFrame:
                 begin = np.concatenate([[0], stops])[text]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(text)), *(pa.array(m.view(np.int64)) for m in marks),
-                     pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32)), pa.array(again)],
+                     pa.array((first - begin).astype(np.int32)), pa.array((_text_marks(texts, length_bits)[text] + last - first).astype(np.int32)),
+                     pa.array(again)],
                     names=names)
 
     return docs.filter("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        spans, "doc_id long, span long, check long, first int, last int, again boolean")
+        spans, "doc_id long, span long, check long, first int, more int, again boolean")
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> DataFrame:
@@ -156,7 +173,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> Dat
     whole or in part.  A text that an earlier
     document has whole becomes empty.  Null texts and documents without an id
     stay as they are, with null counts.  Rows with one doc_id count as one
-    document.
+    document: what they share stays in each, and each loses only what its own
+    text repeats.
 
     The first owner of a run is a map-side minimum, so a passage that a third
     of all documents share costs each task one row; the owners are saved before
@@ -170,10 +188,11 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> Dat
     covered = scratch.save(
         spans.join(owners, ["span", "check"], "left").filter("again or doc_id > owner")
         .groupBy(F.col("doc_id").alias("__doc"))
-        .agg(F.collect_set(F.struct("first", "last")).alias("__covered")), "covered")
+        .agg(F.collect_set(F.struct("first", "more")).alias("__covered")), "covered")
     schema = docs.drop("n_sentences", "n_removed").schema.add(
         "n_sentences", T.IntegerType()).add("n_removed", T.IntegerType())
     names = schema.names
+    length_bits = _length_bits(least_words)
 
     def cut(batches):
         for batch in batches:
@@ -182,6 +201,9 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> Dat
                 if text is None or doc is None:
                     texts.append(text), counts.append(None), removed.append(None)
                     continue
+                mark = int(_text_marks([text], length_bits)[0]) if runs_ else 0
+                runs_ = runs_ and [(r["first"], r["more"] % (1 << length_bits)) for r in runs_
+                                   if r["more"] >> length_bits == mark >> length_bits]
                 if not runs_:
                     texts.append(text), counts.append(count_sentences(text)), removed.append(0)
                     continue
@@ -189,7 +211,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = RUN_WORDS) -> Dat
                 after = [*(a for a, _, _ in parts[1:]), len(text)]
                 closed = [text[b - 1] in ".!?" or "\n" in text[b:a] for (_, b, _), a in zip(parts, after)]
                 number = list(accumulate(closed[:-1], initial=0))
-                gone = {k for r in runs_ for k in range(r["first"], r["last"] + 1)}
+                gone = {k for first, more in runs_ for k in range(first, first + more + 1)}
                 size, lost = Counter(), Counter()
                 for k, (_, _, n) in enumerate(parts):
                     size[number[k]] += n

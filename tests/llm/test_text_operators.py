@@ -283,6 +283,18 @@ def test_near_duplicates_of_large_groups_and_odd_rows(spark, monkeypatch):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_two_texts_under_one_id(spark):
+    # Made-up texts: document 1 has two rows with different texts, and each text has a near copy.
+    base = [[f"{side}{i}" for i in range(60)] for side in "ab"]
+    near = [" ".join([*words[:-1], "changed"]) for words in base]
+    rows = [(1, " ".join(base[0])), (1, " ".join(base[1])), (2, near[0]), (3, near[1]), (1, " ".join(base[0]))]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string").repartition(3)
+        got = sorted(tuple(r) for r in near_duplicates(docs).collect())
+        assert got == [(1, 1, 1), (1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 1, 1)]
+        assert sorted(tuple(r) for r in drop_near_duplicates(docs).collect()) == sorted(set(rows[:2]))
+
+
 def test_matched_prefix_is_as_long_as_the_recall_allows():
     for recall in (0.9, 0.99, 0.999):
         k = matched_prefix(0.8, recall)
@@ -357,6 +369,16 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_two_texts_under_one_id(spark):
+    # Made-up texts: of the two rows of document 2 only one repeats a passage of document 1.
+    passage = " ".join(f"word{i}" for i in range(70)) + "."
+    own = " ".join(f"other{i}" for i in range(120)) + "."
+    rows = [(1, passage), (2, f"{passage} {own}"), (2, own[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id"], r["text"]) for r in drop_repeated_passages(docs).collect()}
+    assert got == {(1, passage), (2, own), (2, own[::-1])}
+
+
 def test_repeated_passages_may_begin_inside_a_sentence(spark):
     # Made-up words without punctuation: a passage of eighty words, and one word said sixty times.
     rng = np.random.default_rng(5)
