@@ -227,15 +227,16 @@ def revenue_by_region(segments: DataFrame) -> DataFrame:
 def top_customers(segments: DataFrame, k: int = 20) -> DataFrame:
     """The k customers with the highest revenue (ties by id) with their revenue rank.
 
-    Positions 1..k of that order are exactly revenue ranks 1..k, so this
-    needs only a per-task top-k, not a sort of every customer; a frame that
-    already carries ``revenue_rank`` is filtered on it instead.
+    Ranks count all customers.  To rank a selection, as the VIPs of a region,
+    filter the published ``customer_segments``: it has ``revenue_rank``, and the
+    k best of the selection keep theirs.  A frame without that column must
+    hold all customers; positions 1..k are then their ranks.  Both ways need
+    only a per-task top-k, not a sort of every customer.
     """
     cols = ("customer_id", "customer_name", "segment", "region", "purchases", "revenue",
             "avg_ticket")
     if "revenue_rank" in segments.columns:
-        return (segments.filter(F.col("revenue_rank") <= k)
-                .select("revenue_rank", *cols).orderBy("revenue_rank"))
+        return segments.select("revenue_rank", *cols).orderBy("revenue_rank").limit(k)
     best = top_k(segments.select(*cols), [F.col("revenue").desc(), F.col("customer_id").asc()],
                  k, "revenue_rank")
     return best.orderBy("revenue_rank")

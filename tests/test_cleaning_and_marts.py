@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from martcraft.graph import TableGraph
+from martcraft.plans import reports
 from martcraft.sources.lookup import state_lookup
 from martcraft.sources.schemas import (COMPETITOR_QUOTES, SHOP_CUSTOMERS, SHOP_PRODUCTS,
                                        SHOP_SALES)
@@ -147,3 +148,16 @@ def test_sales_detail_keeps_every_sale(small):
     assert detail["s5"]["customer_name"] is None and detail["s5"]["segment"] is None
     assert detail["s5"]["product_name"] == "Unregistered product"
     assert detail["s6"]["region"] is None
+
+
+def test_top_customers_of_a_selection_keep_their_rank(spark):
+    regions = ["Sul", "Norte", "Sul", "Norte", "Sul"]
+    segments = spark.createDataFrame(
+        [(f"c{i}", f"Customer {i}", "VIP", region, 2, Decimal(500 - 100 * i), Decimal(250 - 50 * i), i + 1)
+         for i, region in enumerate(regions)],
+        "customer_id string, customer_name string, segment string, region string, purchases long,"
+        "revenue decimal(18,2), avg_ticket decimal(18,2), revenue_rank long")
+    north = reports.top_customers(segments.filter("region = 'Norte'"), k=2)
+    assert [(r["revenue_rank"], r["customer_id"]) for r in north.collect()] == [(2, "c1"), (4, "c3")]
+    ranked, plain = (reports.top_customers(df, k=3).collect() for df in (segments, segments.drop("revenue_rank")))
+    assert ranked == plain and [r["revenue_rank"] for r in plain] == [1, 2, 3]

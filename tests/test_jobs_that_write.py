@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +203,12 @@ def test_published_detail_files_cover_narrow_date_ranges(spark, sf0001, tmp_path
     assert len(ranges) > 1
     for before, after in zip(ranges, ranges[1:]):
         assert after["lo"] >= before["hi"]
+
+
+def test_cluster_needs_a_chosen_warehouse():
+    def session(master, folder):
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={"spark.sql.warehouse.dir": folder})
+
+    default = f"file:{os.path.abspath('spark-warehouse')}"
+    with pytest.raises(RuntimeError, match="warehouse"):
+        jobs._store(session("yarn", default), "retail", None)
