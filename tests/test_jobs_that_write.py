@@ -206,9 +206,30 @@ def test_published_detail_files_cover_narrow_date_ranges(spark, sf0001, tmp_path
 
 
 def test_cluster_needs_a_chosen_warehouse():
+    """Any warehouse folder counts as chosen, also the one of that name in the working folder."""
     def session(master, folder):
-        return SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={"spark.sql.warehouse.dir": folder})
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={"spark.sql.warehouse.dir": folder},
+                               sql=lambda text: None)
 
     default = f"file:{os.path.abspath('spark-warehouse')}"
-    with pytest.raises(RuntimeError, match="warehouse"):
-        jobs._store(session("yarn", default), "retail", None)
+    assert jobs._store(session("yarn", default), "retail", None).location("x").startswith(f"{default}/retail/x/")
+
+
+def test_rows_written_out_of_sight_stop_the_replacement(spark, tmp_path):
+    root = tmp_path / "wh"
+    TableStore(spark, str(root), "t_sight", "run1").replace("x", spark.range(3))
+
+    class Elsewhere:
+        """The session of a machine that does not see the files of its executors."""
+
+        def __getattr__(self, name):
+            if name == "read":
+                for part in (root / "t_sight" / "x" / "run2").glob("part-*"):
+                    part.unlink()
+            return getattr(spark, name)
+
+    store = TableStore(spark, str(root), "t_sight", "run2")
+    store.spark = Elsewhere()
+    with pytest.raises(RuntimeError, match="0 of 5 rows"):
+        store.replace("x", spark.range(5))
+    assert spark.table("t_sight.x").count() == 3
