@@ -66,3 +66,9 @@ def test_sales_are_folded_before_products_are_joined(spark, sf0001, name):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     joined = plan[plan.index("Join LeftOuter"):].splitlines()[1]
     assert plan.count("Join") == 1 and re.search(r"Aggregate \[product_id", joined)
+
+
+def test_distinct_sale_ids_are_counted_without_the_other_defects(spark, sf0001):
+    plan = jobs.profile_defects(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"HashAggregate\(keys=\[sale_id[^\]]*\], functions=\[([^\]]*)\]", plan)
+    assert carried and not any(carried)
