@@ -12,7 +12,7 @@ from martcraft.llm.decontaminate import benchmark_hits
 from martcraft.llm.language import learn_languages, predict_languages
 from martcraft.llm.licenses import license_scan
 from martcraft.llm.near import near_duplicates
-from martcraft.llm.packing import GROUP_PIECES, pack, token_pieces
+from martcraft.llm.packing import pack, token_pieces
 from martcraft.llm.phrases import collocations
 from martcraft.llm.prefix_trie import id_list_digests, prefix_trie
 from martcraft.llm.quality import quality_verdicts
@@ -35,11 +35,10 @@ def tokenizer_file(name: str) -> str:
 def packed_documents(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """Every piece's place in training sequences of 2048 tokens, with a checksum of its ids, and the ids if wanted.
 
-    Ids are little-endian unsigned 32-bit numbers; a group that is packed in one task then has fewer pieces.
+    Ids are little-endian unsigned 32-bit numbers.
     """
     pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    places = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids)
-    return pack(places, group_pieces=20_000 if with_ids else GROUP_PIECES)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids))
 
 
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -150,9 +150,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     carried along, except that earlier sequence_id and offset columns are
     replaced.  Pieces are dealt evenly to groups of about ``group_pieces``,
     whatever their documents or lengths, and each group is packed by itself, so
-    at most the last sequence or two of each group stay part empty.  The pieces
-    are saved first, so that a retried task deals them alike.  No pieces give
-    an empty table.
+    at most the last sequence or two of each group stay part empty.  Only
+    lengths go through the groups; the other columns, however large, are joined
+    to the places found.  The pieces are saved first, so that a retried task
+    deals them alike.  No pieces give an empty table.
     """
     spark = pieces.sparkSession
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
@@ -168,10 +169,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
         for s, members in enumerate(pack_lengths(lengths, capacity)):
             sequence[members] = (group << 32) + s
             offset[members] = np.cumsum([0, *lengths[members][:-1]])
-        out = table.select(kept)
-        return out.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return pa.table({"__place": table.column("__place"), "sequence_id": sequence, "offset": offset})
 
-    schema = T.StructType([saved.schema[c] for c in kept]
-                          + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return (saved.withColumn("__group", F.pmod(F.xxhash64("__place"), F.lit(groups)))
-            .groupBy("__group").applyInArrow(fill, schema))
+    places = (saved.select("__place", "length", F.pmod(F.xxhash64("__place"), F.lit(groups)).alias("__group"))
+              .groupBy("__group").applyInArrow(fill, "__place long, sequence_id long, offset long"))
+    return saved.join(places, "__place").select(*kept, "sequence_id", "offset")

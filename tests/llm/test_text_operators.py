@@ -19,7 +19,7 @@ from martcraft.llm.components import components
 from martcraft.llm.decontaminate import benchmark_hits, drop_contaminated
 from martcraft.llm.licenses import KNOWN_TEXTS, license_scan
 from martcraft.llm.near import drop_near_duplicates, matched_prefix, near_duplicates
-from martcraft.llm.packing import _Lengths, _reduce, pack_lengths
+from martcraft.llm.packing import _Lengths, _reduce, pack, pack_lengths
 from martcraft.llm.quality import binomial_tail, certified_cutoffs, text_measures
 from martcraft.llm.repeats import drop_repeated_passages, runs, sentences
 from martcraft.llm.scratch import Scratch
@@ -101,6 +101,16 @@ def test_packing_returns_every_token_once(spark, odd_dir):
     assert len(sequences) <= 1.01 * sum(r["length"] for r in rows) / 2048 + 1
 
 
+def test_packing_sends_only_lengths_through_its_groups(spark):
+    pieces = spark.range(40).selectExpr("id % 7 as doc_id", "id % 9 * 200 + 1 as length", "repeat('x', 9) as ids")
+    packed = pack(pieces, group_pieces=10)
+    grouped = packed._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInArrow")[1]
+    assert "ids#" not in grouped.split("Project")[1]
+    rows = packed.collect()
+    assert sorted((r["doc_id"], r["length"], r["ids"]) for r in rows) == sorted(map(tuple, pieces.collect()))
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 40
+
+
 def test_dominance_reduction_keeps_the_optimum():
     rng = np.random.default_rng(5)
 
