@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 CACHED_PARTS = 1_500_000
 SLICE_CHARS = 16_000_000  # text encoded at once; distinct words are looked up once in it
+JOINED_PIECES = 200_000  # pieces whose ids are put in place together
 
 # A space between two non-space characters; texts are cut only there.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
@@ -107,14 +108,18 @@ class WordTokenizer:
         A null text is encoded as an empty one.
         """
         distinct, index, texts_at = self._pieces([t or "" for t in texts.to_pylist()])
+        pa.default_memory_pool().release_unused()  # what cutting took; the worker may idle beside others for long
         ids = self._ids(distinct)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         known = np.frombuffer(b"".join(ids), np.uint32)
         starts = np.concatenate([[0], np.cumsum(lengths)])
-        each = lengths[index]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        place = np.arange(ends[-1]) + np.repeat(starts[index] - ends[:-1], each)
-        return known[place], ends[texts_at]
+        ends = np.concatenate([[0], np.cumsum(lengths[index])])
+        found = np.empty(ends[-1], np.uint32)
+        for a in range(0, len(index), JOINED_PIECES):  # a part at a time: the places take more memory than the ids
+            some, own = index[a:a + JOINED_PIECES], ends[a:a + JOINED_PIECES + 1]
+            place = np.arange(own[0], own[-1]) + np.repeat(starts[some] - own[:-1], np.diff(own))
+            found[own[0]:own[-1]] = known[place]
+        return found, ends[texts_at]
 
 
 @lru_cache(maxsize=2)
