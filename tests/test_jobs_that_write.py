@@ -233,3 +233,27 @@ def test_rows_written_out_of_sight_stop_the_replacement(spark, tmp_path):
     with pytest.raises(RuntimeError, match="0 of 5 rows"):
         store.replace("x", spark.range(5))
     assert spark.table("t_sight.x").count() == 3
+
+
+@pytest.fixture(scope="module")
+def small_shop(spark, tmp_path_factory):
+    """A source folder with one product, customer and quote, and two sales."""
+    at, folder = dt.datetime(2025, 1, 2), tmp_path_factory.mktemp("small_shop")
+    rows = {"shop_sales": [(i, at, "c1", "p1", "online", 2, 10.0, at) for i in ("s1", "s2")],
+            "shop_products": [("p1", "Lamp", "Home", "Lux", 10.0, at)],
+            "shop_customers": [("c1", "Ana Lima", "SP", "Brasil", at)],
+            "competitor_quotes": [("p1", "Other shop", 9.0, "2025-01-02 10:00:00")],
+            "br_states": BRAZILIAN_STATES}
+    for name, schema in SOURCE_SCHEMAS.items():
+        spark.createDataFrame(rows[name], schema).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job, rows", [
+    ("clean_competitor_prices", 1),
+])
+def test_table_jobs_run_on_a_cluster_with_the_default_warehouse(spark, small_shop, tmp_path, monkeypatch, job, rows):
+    monkeypatch.chdir(tmp_path)
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    found = getattr(jobs, job)(spark, small_shop, root=str(tmp_path / "spark-warehouse")).count()
+    assert found == rows if rows is not None else found > 0
