@@ -252,6 +252,7 @@ def small_shop(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, rows", [
     ("clean_competitor_prices", 1),
     ("clean_products", 1),
+    ("clean_customers", 1),
 ])
 def test_table_jobs_run_on_a_cluster_with_the_default_warehouse(spark, small_shop, tmp_path, monkeypatch, job, rows):
     monkeypatch.chdir(tmp_path)
