@@ -262,6 +262,7 @@ def small_shop(spark, tmp_path_factory):
     ("product_sales", 1),
     ("price_position", 1),
     ("product_ranking", 1),
+    ("publish_cleaned_tables", 4),
 ])
 def test_table_jobs_run_on_a_cluster_with_the_default_warehouse(spark, small_shop, tmp_path, monkeypatch, job, rows):
     monkeypatch.chdir(tmp_path)
