@@ -264,6 +264,7 @@ def small_shop(spark, tmp_path_factory):
     ("product_ranking", 1),
     ("publish_cleaned_tables", 4),
     ("publish_marts", 8),
+    ("quality_report", 18),
 ])
 def test_table_jobs_run_on_a_cluster_with_the_default_warehouse(spark, small_shop, tmp_path, monkeypatch, job, rows):
     monkeypatch.chdir(tmp_path)
