@@ -265,6 +265,7 @@ def small_shop(spark, tmp_path_factory):
     ("publish_cleaned_tables", 4),
     ("publish_marts", 8),
     ("quality_report", 18),
+    ("published_data_catalogue", None),
 ])
 def test_table_jobs_run_on_a_cluster_with_the_default_warehouse(spark, small_shop, tmp_path, monkeypatch, job, rows):
     monkeypatch.chdir(tmp_path)
