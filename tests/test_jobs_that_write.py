@@ -269,6 +269,7 @@ def small_shop(spark, tmp_path_factory):
     ("refresh_all", 12),
     ("repair_sale_customers", 0),
     ("sales_metric_cube", None),
+    ("sales_detail", 2),
 ])
 def test_table_jobs_run_on_a_cluster_with_the_default_warehouse(spark, small_shop, tmp_path, monkeypatch, job, rows):
     monkeypatch.chdir(tmp_path)
